@@ -1,0 +1,99 @@
+"""Join helpers that pick a broadcast only behind a size check.
+
+A side is broadcast only after counting it, with the count stopped at the bound
+(``limit(max_rows + 1)``), so the check costs at most one bounded scan. Beyond
+the bound the join is left to a shuffle; for that path the hot keys of the large
+side are salted so one country holding a third of all rows is spread over many
+tasks instead of landing on one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast. Reference tables such as
+# the job-seeker statistics stay far below it.
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    salt_buckets: int = 32,
+    hot_share: float = 0.02,
+) -> DataFrame:
+    """Join ``large`` to ``small``, broadcasting ``small`` when it is proven small.
+
+    ``how`` is from the large side's point of view (``inner`` or ``left``).
+    When ``small`` is over the bound the join shuffles; keys carrying more than
+    ``hot_share`` of the large side's rows are split over ``salt_buckets``
+    salts and their matching small-side rows are replicated per salt.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(small, max_rows):
+        return large.join(F.broadcast(small), keys, how)
+    return salted_join(large, small, keys, how, salt_buckets, hot_share)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """Keys holding more than ``share`` of the rows; at most ``1/share`` of them.
+
+    Counted with a partial aggregate, so only one row per key and partition
+    crosses the shuffle.
+    """
+    total = F.sum("n").over(_whole())
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > total * F.lit(share)).select(*keys)
+
+
+def _whole() -> Window:
+    return Window.partitionBy()
+
+
+def salted_join(
+    large: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    salt_buckets: int,
+    hot_share: float,
+) -> DataFrame:
+    """Shuffle join with hot keys spread over ``salt_buckets`` salts.
+
+    The hot-key list has at most ``1/hot_share`` rows by construction, so it is
+    safe to broadcast. The salt is a hash of the row, not a random number, so a
+    recomputed task after an executor loss sends every row to the same place.
+    """
+    hot = F.broadcast(hot_keys(large, keys, hot_share).withColumn("_hot", F.lit(True)))
+    large_s = (
+        large.join(hot, list(keys), "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salt_buckets)))
+            .otherwise(F.lit(0))
+            .cast("int"),
+        )
+        .drop("_hot")
+    )
+    small_s = (
+        small.join(hot, list(keys), "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("_hot")
+    )
+    return large_s.join(small_s, list(keys) + ["_salt"], how).drop("_salt")
