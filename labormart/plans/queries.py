@@ -8,13 +8,18 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, parse_lenient_date, to_double_strict
-from labormart.operators import analytics, approx, enrich, quality, serving
-from labormart.plans import pipeline
-from labormart.sources.tables import read_postings, read_stats
+from labormart.operators import analytics, approx, enrich, quality, serving, upsert
+from labormart.plans import layers, pipeline
+from labormart.session import new_run_dir
+from labormart.sources.csv_files import header_collisions, header_fields
+from labormart.sources.snapshots import land_by_day, read_snapshots, stamp_run_date, write_whole_table
+from labormart.sources.tables import read_posting_files, read_postings, read_stats
 
 # --------------------------------------------------------------------------- Silver
 
@@ -241,3 +246,115 @@ def approx_jobseeker_median_by_key(spark: SparkSession, tables_dir: str) -> Data
 def approx_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent job titles among valid postings, with their counts."""
     return approx.top_k_frequent(silver_valid_postings(spark, tables_dir), "Job_Title", 10, "job_title", "n_est")
+
+
+# --------------------------------------------------------------------------- writes and layers
+
+
+def _partition_strings(df: DataFrame) -> DataFrame:
+    """Read-back partition columns as the zero-padded strings that were written."""
+    return df.withColumns(
+        {
+            "year": F.lpad(F.col("year").cast("string"), 4, "0"),
+            "month": F.lpad(F.col("month").cast("string"), 2, "0"),
+            "day": F.lpad(F.col("day").cast("string"), 2, "0"),
+        }
+    )
+
+
+def quarantine_invalid_postings(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write valid and invalid postings to separate tables; return the invalid ones.
+
+    Each invalid row keeps its raw columns and gets ``failed_rule``, the first
+    rule it fails (salary, date, country, work_type, title).
+    """
+    root = out_root or new_run_dir(spark, "quarantine")
+    postings = read_postings(spark, tables_dir)
+    valid, rejected = quality.split_by_rules(postings, quality.posting_rules(postings))
+    valid.write.mode("overwrite").parquet(f"{root}/valid_postings")
+    rejected.write.mode("overwrite").parquet(f"{root}/quarantined_postings")
+    return spark.read.parquet(f"{root}/quarantined_postings")
+
+
+def current_postings_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Current postings keyed by ``Job_Id``, the latest delivery winning.
+
+    Rows without a ``Job_Id`` are set aside in their own table. The merge rule
+    is order-independent and idempotent, so the whole history is merged in one
+    pass; :func:`labormart.operators.upsert.merge_latest` applies the same rule
+    one delivery at a time.
+    """
+    root = out_root or new_run_dir(spark, "current-postings")
+    keyed, no_key = upsert.split_null_keys(read_postings(spark, tables_dir), "Job_Id")
+    no_key.write.mode("overwrite").parquet(f"{root}/postings_without_id")
+    upsert.latest_per_key(keyed, "Job_Id", "batch_day").write.mode("overwrite").parquet(f"{root}/current_postings")
+    return spark.read.parquet(f"{root}/current_postings")
+
+
+def bronze_overwrite_snapshot(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land all postings under 2024-07-01, then under 2024-07-02; only the second remains."""
+    root = out_root or new_run_dir(spark, "bronze-overwrite")
+    postings = read_postings(spark, tables_dir).drop("batch_day")
+    for run_date in ("2024-07-01", "2024-07-02"):
+        write_whole_table(stamp_run_date(postings, run_date), root)
+    return read_snapshots(spark, root, "all")
+
+
+def backfill_bronze_by_day(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land each delivery day as its own partition, then re-land 2024-03-01..07.
+
+    Returns the rows per landed partition, read back.
+    """
+    root = out_root or new_run_dir(spark, "bronze-by-day")
+    postings = read_postings(spark, tables_dir)
+    land_by_day(postings, root, "batch_day")
+    first = dt.date(2024, 3, 1)
+    land_by_day(postings, root, "batch_day", [first + dt.timedelta(days=i) for i in range(7)])
+    landed = read_snapshots(spark, root, "all")
+    return landed.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def latest_snapshot_scan(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land postings by delivery day, then read only the latest day's partition."""
+    root = out_root or new_run_dir(spark, "bronze-latest")
+    land_by_day(read_postings(spark, tables_dir), root, "batch_day")
+    return read_snapshots(spark, root, "latest")
+
+
+def sanitize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and cleaned header names of every delivered file; fails on a case-insensitive clash."""
+    headers = header_fields(read_posting_files(spark, tables_dir))
+    clashes = header_collisions(headers).take(5)
+    if clashes:
+        raise ValueError(f"cleaned header names collide ignoring case: {[r.asDict() for r in clashes]}")
+    return headers
+
+
+def bronze_stats(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land the statistics table as Bronze under run date 2024-07-01; return it read back.
+
+    In production the statistics come from the statistics database
+    (:func:`labormart.sources.jdbc.read_table`); here the same rows are read
+    from the tables folder.
+    """
+    root = out_root or new_run_dir(spark, "bronze-stats")
+    layers.land_stats(read_stats(spark, tables_dir), root, "2024-07-01")
+    return _partition_strings(read_snapshots(spark, f"{root}/{layers.BRONZE_STATS}", "all"))
+
+
+def processor_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Refining layer for run date 2024-07-01 over the tables standing for Bronze."""
+    root = out_root or new_run_dir(spark, "silver")
+    return layers.processor_run(spark, read_postings(spark, tables_dir), read_stats(spark, tables_dir), root, "2024-07-01")
+
+
+def datamart_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Refine one Silver snapshot, then publish the three marts to a mart store.
+
+    The marts go to a Parquet mart store in the run folder; a
+    :class:`labormart.plans.layers.JdbcMartStore` publishes to a database instead.
+    """
+    root = out_root or new_run_dir(spark, "gold")
+    processor_run(spark, tables_dir, f"{root}/silver").collect()
+    store = layers.ParquetMartStore(spark, f"{root}/marts")
+    return layers.datamart_run(spark, f"{root}/silver", store)
