@@ -42,6 +42,18 @@ def all_pass(rules: Sequence[Rule]) -> Column:
     return cond
 
 
+def all_hold(rules: Sequence[Rule]) -> Column:
+    """Conjunction of the raw predicates, for ``where``: a NULL result drops the row.
+
+    Unlike :func:`all_pass` it leaves the predicates bare, so Catalyst can infer
+    ``IsNotNull`` and push it, and ``IN`` lists, into the Parquet scan.
+    """
+    cond = None
+    for rule in rules:
+        cond = rule.predicate if cond is None else cond & rule.predicate
+    return cond if cond is not None else F.lit(True)
+
+
 def posting_rules(df: DataFrame, work_types: Sequence[str] = VALID_WORK_TYPES) -> list[Rule]:
     """The five ordered posting rules: salary, date, country, work type, title."""
     date_type = df.schema["Job_Posting_Date"].dataType.simpleString()
@@ -66,7 +78,7 @@ def stats_rules(category: str = STATS_CATEGORY, sex: str = STATS_SEX) -> list[Ru
 
 def filter_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Keep rows passing every rule, as one predicate Catalyst can push down."""
-    return df.where(all_pass(rules))
+    return df.where(all_hold(rules))
 
 
 def validate_postings(df: DataFrame) -> DataFrame:

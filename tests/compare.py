@@ -44,3 +44,14 @@ def assert_same_bag(spark_rows, duck_rows, columns) -> None:
             f"results differ on {columns}: spark has {sum(a.values())} rows, duckdb {sum(b.values())};\n"
             f"only in spark: {only_a}\nonly in duckdb: {only_b}"
         )
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
