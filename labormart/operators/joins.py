@@ -52,9 +52,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     Counted with a partial aggregate, so only one row per key and partition
     crosses the shuffle.
     """
-    total = F.sum("n").over(_whole())
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > total * F.lit(share)).select(*keys)
+    with_total = counts.withColumn("_total", F.sum("n").over(_whole()))
+    return with_total.where(F.col("n") > F.col("_total") * F.lit(share)).select(*keys)
 
 
 def _whole() -> Window:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.operators import analytics, quality
+from labormart.operators.reuse import persisted
 from labormart.plans import pipeline
 from labormart.sources import jdbc
 from labormart.sources.csv_files import (
@@ -231,6 +232,10 @@ def build_marts(spark: SparkSession, silver_root: str, snapshot: str = "latest")
     """The three marts from stored Silver snapshots (the latest by default)."""
     joined = read_snapshots(spark, f"{silver_root}/{SILVER_ENRICHED}", snapshot)
     ranked = read_snapshots(spark, f"{silver_root}/{SILVER_RANKED}", snapshot)
+    return _marts(joined, ranked)
+
+
+def _marts(joined: DataFrame, ranked: DataFrame) -> dict[str, DataFrame]:
     return {
         MART_TOP_JOBS: analytics.mart_top_jobs(ranked),
         MART_SUPPLY_DEMAND: analytics.supply_demand_from_enriched(joined.select("join_country", "nb_demandeurs")),
@@ -239,14 +244,20 @@ def build_marts(spark: SparkSession, silver_root: str, snapshot: str = "latest")
 
 
 def datamart_run(spark: SparkSession, silver_root: str, store: MartStore, snapshot: str = "latest") -> DataFrame:
-    """Publish the three marts; returns ``(mart, n_rows)`` as stored."""
+    """Publish the three marts; returns ``(mart, n_rows)`` as stored.
+
+    The ranked groups feed two marts, so they are read once and kept for both.
+    """
     rows = []
+    joined = read_snapshots(spark, f"{silver_root}/{SILVER_ENRICHED}", snapshot)
+    ranked = read_snapshots(spark, f"{silver_root}/{SILVER_RANKED}", snapshot).select(*pipeline.RANKED_COLUMNS)
     try:
-        for name, mart in build_marts(spark, silver_root, snapshot).items():
-            store.replace(name, mart)
-            n = store.count(name)
-            log.info("published %s: %d rows", name, n)
-            rows.append((name, n))
+        with persisted(ranked) as kept:
+            for name, mart in _marts(joined, kept).items():
+                store.replace(name, mart)
+                n = store.count(name)
+                log.info("published %s: %d rows", name, n)
+                rows.append((name, n))
     except Exception as exc:
         raise LayerError(f"publishing failed: {exc}") from exc
     return _counts(spark, "mart", rows)

@@ -233,3 +233,16 @@ def test_results_do_not_depend_on_partitioning(postings, stats):
     base = sorted(map(tuple, pipeline.ranked(postings, stats).collect()))
     spread = sorted(map(tuple, pipeline.ranked(postings.repartition(7), stats.repartition(3)).collect()))
     assert base == spread
+
+
+def test_salted_shuffle_join_equals_broadcast_join(spark):
+    from labormart.operators import joins
+
+    # One key holds most rows, as one country may in practice.
+    large = spark.createDataFrame([("HOT" if i % 4 else f"K{i % 7}", i) for i in range(400)], "k string, v int")
+    small = spark.createDataFrame([("HOT", 1), ("HOT", 2), ("K1", 3), ("K9", 4)], "k string, w int")
+    broadcast = joins.join_small(large, small, "k", "left")
+    salted = joins.join_small(large, small, "k", "left", max_rows=0, salt_buckets=8, hot_share=0.1)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, salted.select(*broadcast.columns).collect()))
+    inner = joins.join_small(large, small, "k", "inner", max_rows=0, salt_buckets=8, hot_share=0.1)
+    assert inner.count() == large.where("k = 'HOT'").count() * 2 + large.where("k = 'K1'").count()
