@@ -63,7 +63,14 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"labormart-{args.layer}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"labormart-{args.layer}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .getOrCreate()
+    )
     try:
         if args.layer == "feeder":
             stats = jdbc.read_table(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast. Reference tables such as
@@ -50,15 +50,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """Keys holding more than ``share`` of the rows; at most ``1/share`` of them.
 
     Counted with a partial aggregate, so only one row per key and partition
-    crosses the shuffle.
+    crosses the shuffle. The short list is returned as a small local DataFrame.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    with_total = counts.withColumn("_total", F.sum("n").over(_whole()))
-    return with_total.where(F.col("n") > F.col("_total") * F.lit(share)).select(*keys)
-
-
-def _whole() -> Window:
-    return Window.partitionBy()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        hot = counts.where(F.col("n") > F.lit(total * share)).select(*keys).collect()
+    finally:
+        counts.unpersist()
+    schema = df.select(*keys).schema
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def salted_join(

@@ -8,7 +8,7 @@ same table, and merging a day twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,12 +20,21 @@ def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """Rows whose ``version`` is the largest for their ``key``, exact copies collapsed.
 
-    One shuffle on ``key``: the window and the de-duplication share that
-    partitioning (the de-duplication keys include ``key``). NULL keys must be
-    set aside first, or they would all meet in one task.
+    Exact copies are removed first, with a partial aggregate before the shuffle,
+    so a posting delivered many times costs one row per task. The newest
+    version per key is a second partial aggregate; joining it back on
+    ``(key, version)`` keeps the winning rows, with adaptive skew handling for
+    any key still large. NULL keys must be set aside first, or they would all
+    meet in one task.
     """
-    newest = F.max(version).over(Window.partitionBy(key))
-    return df.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest").dropDuplicates()
+    distinct_rows = df.dropDuplicates()
+    newest = distinct_rows.groupBy(key).agg(F.max(version).alias("_newest"))
+    kept = distinct_rows.join(
+        newest.withColumnRenamed(key, "_key"),
+        (F.col(key) == F.col("_key")) & (F.col(version) == F.col("_newest")),
+        "left_semi",
+    )
+    return kept
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
