@@ -8,6 +8,7 @@ never share files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,15 +17,22 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach; jobs write their run output there"
-        )
-    return value.rstrip("/")
+    """The shared folder for run output.
+
+    ``spark.checkpoint.dir`` when set, else the SparkContext's checkpoint
+    folder. Only when Spark runs in local mode (every task on this machine)
+    and neither is set, a fresh temporary folder becomes the checkpoint folder.
+    On a cluster with no folder configured this raises.
+    """
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="labormart-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach; jobs write their run output there"
+    )
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
