@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, parse_lenient_date, to_double_strict
 from labormart.operators import analytics, approx, enrich, quality, serving, upsert
-from labormart.plans import layers, pipeline
+from labormart.plans import layers, monitoring, pipeline
 from labormart.session import new_run_dir
 from labormart.sources.csv_files import header_collisions, header_fields
 from labormart.sources.snapshots import land_by_day, read_snapshots, stamp_run_date, write_whole_table
@@ -358,3 +358,16 @@ def datamart_run(spark: SparkSession, tables_dir: str, out_root: str | None = No
     processor_run(spark, tables_dir, f"{root}/silver").collect()
     store = layers.ParquetMartStore(spark, f"{root}/marts")
     return layers.datamart_run(spark, f"{root}/silver", store)
+
+
+# --------------------------------------------------------------------------- monitoring
+
+
+def delivery_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: rows, exact copies, re-delivered postings and changed salaries."""
+    return monitoring.delivery_quality_by_day(read_postings(spark, tables_dir))
+
+
+def posting_delay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country of valid postings: late and early deliveries and delay quantiles."""
+    return monitoring.posting_delay_by_country(read_postings(spark, tables_dir))

@@ -75,3 +75,31 @@ def _same_modulo_float(got, want) -> bool:
     from tests.compare import _norm
 
     return [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in want]
+
+
+def test_delivery_quality_by_day(spark, sf001):
+    from labormart.plans.monitoring import DELIVERY_QUALITY_BY_DAY_SQL
+
+    df = q.delivery_quality_by_day(spark, sf001)
+    con = duck(sf001)
+    want = con.execute(DELIVERY_QUALITY_BY_DAY_SQL).fetchall()
+    got = [tuple(r) for r in df.collect()]
+    assert got == [tuple(r) for r in want]
+    assert sum(r[2] for r in got) > 0 and sum(r[3] for r in got) > 0 and sum(r[4] for r in got) > 0
+
+
+def test_posting_delay_by_country(spark, sf001):
+    rows = {r.Country: r for r in q.posting_delay_by_country(spark, sf001).collect()}
+    con = duck(sf001)
+    exact = con.execute(
+        "WITH " + sql._VALID_POSTINGS_CTE + """
+        SELECT Country, count(*), count_if(batch_day - Job_Posting_Date > 7), count_if(batch_day - Job_Posting_Date < 0),
+               list(batch_day - Job_Posting_Date ORDER BY batch_day - Job_Posting_Date)
+        FROM valid_postings GROUP BY Country"""
+    ).fetchall()
+    assert rows.keys() == {r[0] for r in exact}
+    for country, n, late, early, delays in exact:
+        r = rows[country]
+        assert (r.n_valid, r.n_late, r.n_before_posting) == (n, late, early)
+        assert r.median_delay_days in delays and r.p95_delay_days in delays
+        assert delays.index(r.median_delay_days) <= -(-n // 2) <= len(delays) - delays[::-1].index(r.median_delay_days)
