@@ -3,6 +3,8 @@
     spark-submit -m labormart.cli feeder    --incoming DIR --stats-url URL --stats-table T --bronze DIR --run-date D
     spark-submit -m labormart.cli processor --bronze DIR --silver DIR --run-date D
     spark-submit -m labormart.cli datamart  --silver DIR (--mart-url URL | --mart-dir DIR)
+    spark-submit -m labormart.cli all       --incoming DIR --stats-url URL --stats-table T --root DIR
+                                            (--mart-url URL | --mart-dir DIR) --run-date D
 
 Database credentials are read from the environment variables named by
 ``--user-env`` and ``--password-env``, never from the command line. A failed
@@ -57,12 +59,30 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--mart-dir")
     datamart.add_argument("--connections", type=int, default=jdbc.DEFAULT_WRITE_CONNECTIONS)
     datamart.add_argument("--snapshot", default="latest")
+    everything = sub.add_parser("all", help="landing, refining and publishing in order")
+    everything.add_argument("--incoming", required=True)
+    everything.add_argument("--stats-url", required=True)
+    everything.add_argument("--stats-table", required=True)
+    everything.add_argument("--stats-partition-column", default=None)
+    everything.add_argument("--root", required=True, help="folder for the bronze and silver tables")
+    target = everything.add_mutually_exclusive_group(required=True)
+    target.add_argument("--mart-url")
+    target.add_argument("--mart-dir")
+    everything.add_argument("--connections", type=int, default=jdbc.DEFAULT_WRITE_CONNECTIONS)
+    everything.add_argument("--run-date", required=True)
     return parser
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> layers.MartStore:
+    if args.mart_url:
+        return layers.JdbcMartStore(spark, args.mart_url, _db_properties(args), args.connections)
+    return layers.ParquetMartStore(spark, args.mart_dir)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
+    owned = SparkSession.getActiveSession() is None
     spark = (
         SparkSession.builder.appName(f"labormart-{args.layer}")
         .config("spark.sql.adaptive.enabled", "true")
@@ -81,20 +101,22 @@ def main(argv: list[str] | None = None) -> int:
             postings = layers.read_bronze(spark, args.bronze, layers.BRONZE_POSTINGS)
             stats = layers.read_bronze(spark, args.bronze, layers.BRONZE_STATS)
             result = layers.processor_run(spark, postings, stats, args.silver, args.run_date)
+        elif args.layer == "datamart":
+            result = layers.datamart_run(spark, args.silver, _store(spark, args), args.snapshot)
         else:
-            if args.mart_url:
-                store = layers.JdbcMartStore(spark, args.mart_url, _db_properties(args), args.connections)
-            else:
-                store = layers.ParquetMartStore(spark, args.mart_dir)
-            result = layers.datamart_run(spark, args.silver, store, args.snapshot)
+            stats = jdbc.read_table(
+                spark, args.stats_url, args.stats_table, _db_properties(args), args.stats_partition_column
+            )
+            result = layers.run_layers(spark, args.incoming, stats, args.root, _store(spark, args), args.run_date)
         for row in result.collect():
             logging.getLogger("labormart").info("%s", row.asDict())
         return 0
-    except layers.LayerError as exc:
-        logging.getLogger("labormart").error("%s", exc)
+    except Exception as exc:
+        logging.getLogger("labormart").error("%s failed: %s", args.layer, exc)
         return 1
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
 
 
 if __name__ == "__main__":
