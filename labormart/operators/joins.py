@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast. Reference tables such as
 # the job-seeker statistics stay far below it.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
