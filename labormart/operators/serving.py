@@ -1,10 +1,10 @@
 """Read-side operators over a published mart: filters, pages and page totals.
 
 Pages are placed by a total order (the mart's grain as tie-breakers), so every
-row has exactly one place and pages are disjoint and cover the mart. Marts are
-small by construction (a few dozen rows per country at most), so the global
-row numbering runs as one sorted task; the count and the page come from the
-same plan, with no second pass over the mart.
+row has exactly one place and pages are disjoint and cover the mart. A single
+page is a distributed count plus a top-k; numbering every row
+(:func:`all_pages`) runs as one sorted task, which suits the marts: they are
+small by construction (a few dozen rows per country at most).
 """
 
 from __future__ import annotations
@@ -58,17 +58,16 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_si
     """One ordered page with ``total`` and ``total_pages`` repeated on each row.
 
     Page ``p`` of size ``s`` holds places ``(p-1)*s+1`` to ``p*s``; a page past
-    the end is empty.
+    the end is empty. The total is a distributed count; the page is
+    ``orderBy`` + ``offset`` + ``limit``, which plans as a top-k where each task
+    keeps at most ``p*s`` rows, so no task ever holds the whole table.
     """
     check_page_args(page, page_size)
-    cols = df.columns
-    numbered = number_rows(df, order).withColumn("total", F.count(F.lit(1)).over(Window.partitionBy()))
-    first = (page - 1) * page_size + 1
-    last = page * page_size
-    return (
-        numbered.where(F.col("_place").between(first, last))
-        .orderBy("_place")
-        .select(*cols, F.col("total").cast("long").alias("total"), ceil_div("total", page_size).alias("total_pages"))
+    total = df.count()
+    pages = (total + page_size - 1) // page_size
+    rows = df.orderBy(*_ordering(order)).offset((page - 1) * page_size).limit(page_size)
+    return rows.select(
+        *df.columns, F.lit(total).cast("long").alias("total"), F.lit(pages).cast("long").alias("total_pages")
     )
 
 
