@@ -31,7 +31,6 @@ def _round(x: str, n: int) -> str:
     return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,20)), {n}) AS DOUBLE)"
 
 
-_NON_BLANK = "trim({c}, ' ') <> ''"
 
 _VALID_POSTINGS_CTE = f"""valid_postings AS (
   SELECT * EXCLUDE (_d) REPLACE (_d AS Job_Posting_Date) FROM (
@@ -346,3 +345,12 @@ RERUN_DAY_SNAPSHOTS_SQL = _SILVER_BY_DAY + _DAY_SNAPSHOT_SELECT.format(days="DAT
 
 VALID_POSTINGS_BY_COUNTRY_SQL = _with(_VALID_POSTINGS_CTE) + """SELECT Country, CAST(count(*) AS BIGINT) AS n_valid
 FROM valid_postings GROUP BY Country"""
+
+# Shared fragments for reference SQL kept beside other jobs.
+VALID_POSTINGS_CTE = _VALID_POSTINGS_CTE
+VALID_STATS_CTE = _VALID_STATS_CTE
+
+
+def with_ctes(*ctes: str) -> str:
+    """``WITH`` clause joining the given common table expressions."""
+    return _with(*ctes)

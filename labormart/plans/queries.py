@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, parse_lenient_date, to_double_strict
 from labormart.operators import analytics, approx, enrich, quality, serving, upsert
-from labormart.plans import layers, monitoring, pipeline
+from labormart.plans import insights, layers, monitoring, pipeline
 from labormart.session import new_run_dir
 from labormart.sources.csv_files import header_collisions, header_fields
 from labormart.sources.snapshots import land_by_day, read_snapshots, stamp_run_date, write_whole_table
@@ -371,3 +371,16 @@ def delivery_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posting_delay_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country of valid postings: late and early deliveries and delay quantiles."""
     return monitoring.posting_delay_by_country(read_postings(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- insights
+
+
+def title_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's share of its country's valid postings, each posting counted once."""
+    return insights.title_share_by_country(read_postings(spark, tables_dir))
+
+
+def supply_demand_latest_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid postings per key against the latest adjusted all-ages job-seeker count."""
+    return insights.supply_demand_latest_quarter(read_postings(spark, tables_dir), read_stats(spark, tables_dir))

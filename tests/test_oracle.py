@@ -103,3 +103,16 @@ def test_posting_delay_by_country(spark, sf001):
         assert (r.n_valid, r.n_late, r.n_before_posting) == (n, late, early)
         assert r.median_delay_days in delays and r.p95_delay_days in delays
         assert delays.index(r.median_delay_days) <= -(-n // 2) <= len(delays) - delays[::-1].index(r.median_delay_days)
+
+
+@pytest.mark.parametrize("name", ["title_share_by_country", "supply_demand_latest_quarter"])
+def test_insights_match_sql(spark, sf001, name):
+    from labormart.plans import insights
+
+    df = getattr(q, name)(spark, sf001)
+    con = duck(sf001)
+    want = con.execute(getattr(insights, name.upper() + "_SQL")).fetchall()
+    cols = [d[0] for d in con.description]
+    assert df.columns == cols
+    assert_same_bag([tuple(r) for r in df.collect()], want, cols)
+    assert len(want) > 0
