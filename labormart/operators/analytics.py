@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import round_half_up, smoothed_ratio
 from labormart.operators.enrich import attach_key_stats, postings_by_key, stats_by_key
-from labormart.operators.joins import join_small
+from labormart.operators.joins import fits_broadcast, join_small
 
 GROUP_KEYS = ("Job_Title", "Country", "Work_Type")
 
@@ -33,9 +33,29 @@ def rank_in_group(df: DataFrame, partition_cols: Sequence[str], order_col: str,
 
     Ties share a rank and leave gaps (9, 7, 7, 3 rank 1, 2, 2, 4). No
     tie-breaker is added on purpose: tied groups must share the rank.
+
+    The rank is computed as 1 + the number of rows of the same partition with
+    a larger value, from a histogram of ``(partition, value)`` counts. Only the
+    histogram meets in one task per partition key; it holds one row per
+    distinct value, far fewer than the rows when a partition (one country)
+    holds a large share of them. The histogram is joined back on equality,
+    NULL-safe, behind the usual size check.
     """
-    w = Window.partitionBy(*partition_cols).orderBy(F.col(order_col).desc())
-    return df.withColumn(name, F.rank().over(w))
+    keys = [*partition_cols, order_col]
+    hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.partitionBy(*partition_cols).orderBy(F.col(order_col).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = hist.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys],
+        (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + F.lit(1)).cast("int").alias(name),
+    )
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    joined = df.join(F.broadcast(ranks), cond, "left") if fits_broadcast(ranks) else df.join(ranks, cond, "left")
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def group_count_avg(enriched: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:

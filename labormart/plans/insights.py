@@ -13,10 +13,11 @@ statistics side is reduced to one row per key before it is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, round_half_up, to_double_strict
+from labormart.operators.analytics import rank_in_group
 from labormart.operators.enrich import postings_by_key
 from labormart.operators.joins import join_small
 from labormart.plans import pipeline
@@ -28,20 +29,25 @@ ADJUSTED = "CVS-CJO"
 
 
 def title_share_by_country(postings: DataFrame) -> DataFrame:
-    """Per raw country and title: valid postings, share of the country (%), rank by count."""
+    """Per raw country and title: valid postings, share of the country (%), rank by count.
+
+    Country totals are a second aggregate joined back (one row per country),
+    and the rank comes from :func:`labormart.operators.analytics.rank_in_group`,
+    so no country's titles are gathered into one task.
+    """
     counts = (
         pipeline.valid_postings(postings)
         .groupBy("Country", "Job_Title")
         .agg(F.count(F.lit(1)).alias("n_postings"))
     )
-    per_country = Window.partitionBy("Country")
-    return counts.select(
+    totals = counts.groupBy("Country").agg(F.sum("n_postings").alias("_country_total"))
+    shared = join_small(counts, totals, "Country", "inner").select(
         "Country",
         "Job_Title",
         "n_postings",
-        round_half_up(F.lit(100.0) * F.col("n_postings") / F.sum("n_postings").over(per_country), 2).alias("share_pct"),
-        F.rank().over(per_country.orderBy(F.col("n_postings").desc())).alias("rank_in_country"),
+        round_half_up(F.lit(100.0) * F.col("n_postings") / F.col("_country_total"), 2).alias("share_pct"),
     )
+    return rank_in_group(shared, ["Country"], "n_postings", "rank_in_country")
 
 
 def latest_quarter_stats(stats: DataFrame) -> DataFrame:
