@@ -11,7 +11,7 @@ Two forms of the same join:
   joined rows whose mean value is the key's mean. The ranked groups and the
   marts use this form, so the fan-out is never materialised for them.
 
-The statistics side is a fixed reference table; it is broadcast only after a
+The statistics side is a fixed dimension table; it is broadcast only after a
 bounded row count proves it small (see :mod:`labormart.operators.joins`).
 """
 

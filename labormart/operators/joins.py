@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast. Reference tables such as
+# Largest row count a side may have to be broadcast. Dimension tables such as
 # the job-seeker statistics stay far below it.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 

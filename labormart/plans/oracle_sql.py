@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the pipeline's queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the pipeline's queries return.
 
 Each constant is a standalone query over views named after the tables
 (``job_postings``, ``jobseeker_stats``). The test suite runs them in DuckDB and
@@ -346,7 +346,7 @@ RERUN_DAY_SNAPSHOTS_SQL = _SILVER_BY_DAY + _DAY_SNAPSHOT_SELECT.format(days="DAT
 VALID_POSTINGS_BY_COUNTRY_SQL = _with(_VALID_POSTINGS_CTE) + """SELECT Country, CAST(count(*) AS BIGINT) AS n_valid
 FROM valid_postings GROUP BY Country"""
 
-# Shared fragments for reference SQL kept beside other jobs.
+# Shared fragments for expected-result SQL kept beside other jobs.
 VALID_POSTINGS_CTE = _VALID_POSTINGS_CTE
 VALID_STATS_CTE = _VALID_STATS_CTE
 

@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL, run in DuckDB over the same tables."""
+"""Each batch job against its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, query):
+def test_matches_expected_sql(spark, sf001, name, job, query):
     df = job(spark, sf001)
     got = df.collect()
     con = duck(sf001)
