@@ -75,3 +75,14 @@ def test_cli_exits_non_zero_on_failure(spark):
     code = cli.main(["processor", "--bronze", missing, "--silver", f"{root}/silver", "--run-date", "2024-07-01"])
     assert code == 1
     assert spark.range(1).count() == 1
+
+
+def test_cli_processor_and_datamart(spark, incoming, stats):
+    root = tempfile.mkdtemp(prefix="run-")
+    layers.feeder_run(spark, incoming, stats, f"{root}/bronze", "2024-07-01")
+    assert cli.main(["processor", "--bronze", f"{root}/bronze", "--silver", f"{root}/silver", "--run-date", "2024-07-01"]) == 0
+    assert cli.main(["datamart", "--silver", f"{root}/silver", "--mart-dir", f"{root}/marts"]) == 0
+    profile = spark.read.parquet(f"{root}/marts/{layers.MART_CONTRACT_PROFILE}").collect()
+    assert {r.work_type for r in profile} == {"Full-Time", "Intern"}
+    supply = spark.read.parquet(f"{root}/marts/{layers.MART_SUPPLY_DEMAND}").collect()
+    assert [(r.country, r.nb_offres_total) for r in supply] == [("FRANCE", 8)]
