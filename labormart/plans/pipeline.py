@@ -52,14 +52,17 @@ def ranked_from_enriched(joined: DataFrame, extra_keys: Sequence[str] = ()) -> D
 
 
 def top_jobs(ranked_groups: DataFrame) -> DataFrame:
+    """Top-jobs mart: groups with at least 30 postings and rank at most 20 in their country."""
     return analytics.mart_top_jobs(ranked_groups)
 
 
 def supply_demand(postings: DataFrame, stats: DataFrame, fan_out: bool = True) -> DataFrame:
+    """Supply-and-demand mart from raw postings and statistics (validated here)."""
     return analytics.mart_supply_demand(valid_postings(postings), valid_stats(stats), fan_out)
 
 
 def contract_profile(ranked_groups: DataFrame) -> DataFrame:
+    """Contract-profile mart: per work type, group count, mean count and mean rank."""
     return analytics.mart_contract_profile(ranked_groups)
 
 

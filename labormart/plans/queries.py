@@ -89,14 +89,17 @@ def mart_contract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_top_jobs_no_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading groups per country when each posting counts once."""
     return pipeline.top_jobs(silver_ranked_no_fanout(spark, tables_dir))
 
 
 def mart_supply_demand_no_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings against job seekers per normalised country, each posting counted once."""
     return pipeline.supply_demand(read_postings(spark, tables_dir), read_stats(spark, tables_dir), fan_out=False)
 
 
 def mart_contract_profile_no_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-type profile over the groups counted without fan-out."""
     return pipeline.contract_profile(silver_ranked_no_fanout(spark, tables_dir))
 
 

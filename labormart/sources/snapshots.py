@@ -35,6 +35,7 @@ _PARTITION_RE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
 
 
 def as_date(run_date: dt.date | str) -> dt.date:
+    """A run date given as a date or as ``yyyy-MM-dd`` text."""
     return run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
 
 
@@ -63,6 +64,7 @@ def stamp_from_date(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def partition_path(root: str, run_date: dt.date | str) -> str:
+    """Folder of ``run_date``'s snapshot under ``root``: ``root/year=yyyy/month=MM/day=dd``."""
     y, m, d = date_parts(run_date)
     return f"{root.rstrip('/')}/year={y}/month={m}/day={d}"
 
