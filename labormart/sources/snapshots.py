@@ -7,9 +7,10 @@ Three write modes, matching the three layers:
 * :func:`write_dated_snapshot` replaces only the run date's partition (Silver):
   other dates stay, a re-run leaves the date present once, and an empty re-run
   leaves the date empty. It writes straight into the date's partition folder
-  with Spark's overwrite mode, so Spark's commit protocol makes a stopped run
-  invisible (its files stay in the hidden ``_temporary`` folder) and the
-  re-run's overwrite replaces whatever a non-transactional store kept.
+  with Spark's overwrite mode: a stopped run leaves no visible partial files
+  (uncommitted output stays in the hidden ``_temporary`` folder), the date's
+  old rows are already replaced, and the re-run rewrites the date whole, also
+  over whatever a store without atomic commits kept.
 * :func:`land_by_day` lands many days in one job with dynamic partition
   overwrite and replaces days of the requested range that have no rows.
 
