@@ -1,10 +1,11 @@
 """Command-line entry points, one per layer, for ``spark-submit``.
 
-    spark-submit -m labormart.cli feeder    --incoming DIR --stats-url URL --stats-table T --bronze DIR --run-date D
-    spark-submit -m labormart.cli processor --bronze DIR --silver DIR --run-date D
-    spark-submit -m labormart.cli datamart  --silver DIR (--mart-url URL | --mart-dir DIR)
-    spark-submit -m labormart.cli all       --incoming DIR --stats-url URL --stats-table T --root DIR
-                                            (--mart-url URL | --mart-dir DIR) --run-date D
+    spark-submit --py-files labormart.zip labormart/cli.py feeder    --incoming DIR --stats-url URL \
+        --stats-table T --bronze DIR --run-date D
+    spark-submit --py-files labormart.zip labormart/cli.py processor --bronze DIR --silver DIR --run-date D
+    spark-submit --py-files labormart.zip labormart/cli.py datamart  --silver DIR (--mart-url URL | --mart-dir DIR)
+    spark-submit --py-files labormart.zip labormart/cli.py all       --incoming DIR --stats-url URL \
+        --stats-table T --root DIR (--mart-url URL | --mart-dir DIR) --run-date D
 
 Database credentials are read from the environment variables named by
 ``--user-env`` and ``--password-env``, never from the command line. A failed
