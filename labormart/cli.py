@@ -1,4 +1,4 @@
-"""Command-line entry points, one per layer, for ``spark-submit``.
+r"""Command-line entry points, one per layer, for ``spark-submit``.
 
     spark-submit --py-files labormart.zip labormart/cli.py feeder    --incoming DIR --stats-url URL \
         --stats-table T --bronze DIR --run-date D
