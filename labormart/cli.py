@@ -74,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stats_loader(spark: SparkSession, args: argparse.Namespace):
+    """Read the statistics table only when called, after the postings are landed."""
+    return lambda: jdbc.read_table(
+        spark, args.stats_url, args.stats_table, _db_properties(args), args.stats_partition_column
+    )
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> layers.MartStore:
     if args.mart_url:
         return layers.JdbcMartStore(spark, args.mart_url, _db_properties(args), args.connections)
@@ -94,10 +101,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     try:
         if args.layer == "feeder":
-            stats = jdbc.read_table(
-                spark, args.stats_url, args.stats_table, _db_properties(args), args.stats_partition_column
-            )
-            result = layers.feeder_run(spark, args.incoming, stats, args.bronze, args.run_date)
+            result = layers.feeder_run(spark, args.incoming, _stats_loader(spark, args), args.bronze, args.run_date)
         elif args.layer == "processor":
             postings = layers.read_bronze(spark, args.bronze, layers.BRONZE_POSTINGS)
             stats = layers.read_bronze(spark, args.bronze, layers.BRONZE_STATS)
@@ -105,10 +109,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.layer == "datamart":
             result = layers.datamart_run(spark, args.silver, _store(spark, args), args.snapshot)
         else:
-            stats = jdbc.read_table(
-                spark, args.stats_url, args.stats_table, _db_properties(args), args.stats_partition_column
+            result = layers.run_layers(
+                spark, args.incoming, _stats_loader(spark, args), args.root, _store(spark, args), args.run_date
             )
-            result = layers.run_layers(spark, args.incoming, stats, args.root, _store(spark, args), args.run_date)
         for row in result.collect():
             logging.getLogger("labormart").info("%s", row.asDict())
         return 0

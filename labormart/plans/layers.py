@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -87,15 +88,24 @@ def land_stats(stats: DataFrame, bronze_root: str, run_date: dt.date | str) -> i
 
 
 def feeder_run(
-    spark: SparkSession, incoming_dir: str, stats: DataFrame, bronze_root: str, run_date: dt.date | str
+    spark: SparkSession,
+    incoming_dir: str,
+    stats: DataFrame | Callable[[], DataFrame],
+    bronze_root: str,
+    run_date: dt.date | str,
 ) -> DataFrame:
-    """Land postings then statistics under one run date; a failed second source leaves the first landed."""
+    """Land postings then statistics under one run date; a failed second source leaves the first landed.
+
+    ``stats`` may be a DataFrame or a function returning one (such as a JDBC
+    read); a function is called only after the postings are landed, so an
+    unreachable database cannot stop the first landing.
+    """
     try:
         n_postings = land_postings(spark, incoming_dir, bronze_root, run_date)
     except Exception as exc:
         raise LayerError(f"landing {BRONZE_POSTINGS} failed: {exc}") from exc
     try:
-        n_stats = land_stats(stats, bronze_root, run_date)
+        n_stats = land_stats(stats() if callable(stats) else stats, bronze_root, run_date)
     except Exception as exc:
         raise LayerError(f"landing {BRONZE_STATS} failed ({BRONZE_POSTINGS} stays landed): {exc}") from exc
     return _counts(spark, "table", [(BRONZE_POSTINGS, n_postings), (BRONZE_STATS, n_stats)])
@@ -266,7 +276,7 @@ def datamart_run(spark: SparkSession, silver_root: str, store: MartStore, snapsh
 def run_layers(
     spark: SparkSession,
     incoming_dir: str,
-    stats: DataFrame,
+    stats: DataFrame | Callable[[], DataFrame],
     root: str,
     store: MartStore,
     run_date: dt.date | str,

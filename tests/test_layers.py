@@ -86,3 +86,13 @@ def test_cli_processor_and_datamart(spark, incoming, stats):
     assert {r.work_type for r in profile} == {"Full-Time", "Intern"}
     supply = spark.read.parquet(f"{root}/marts/{layers.MART_SUPPLY_DEMAND}").collect()
     assert [(r.country, r.nb_offres_total) for r in supply] == [("FRANCE", 8)]
+
+
+def test_cli_feeder_lands_postings_when_statistics_database_is_unreachable(spark, incoming):
+    root = tempfile.mkdtemp(prefix="run-")
+    code = cli.main(
+        ["feeder", "--incoming", incoming, "--stats-url", "jdbc:nosuchdb://nowhere/stats", "--stats-table", "stats",
+         "--bronze", f"{root}/bronze", "--run-date", "2024-07-01"]
+    )
+    assert code == 1
+    assert spark.read.parquet(f"{root}/bronze/offres_emploi").count() == 7
