@@ -6,6 +6,11 @@ r"""Command-line entry points, one per layer, for ``spark-submit``.
     spark-submit --py-files labormart.zip labormart/cli.py datamart  --silver DIR (--mart-url URL | --mart-dir DIR)
     spark-submit --py-files labormart.zip labormart/cli.py all       --incoming DIR --stats-url URL \
         --stats-table T --root DIR (--mart-url URL | --mart-dir DIR) --run-date D
+    spark-submit --py-files labormart.zip labormart/cli.py query NAME --tables DIR \
+        [--country C] [--page P] [--page-size S] (--out DIR | --show N)
+
+``query`` runs one named job of :mod:`labormart.plans.queries` over a tables
+folder and writes its result as Parquet or prints its first rows.
 
 Database credentials are read from the environment variables named by
 ``--user-env`` and ``--password-env``, never from the command line. A failed
@@ -15,13 +20,14 @@ layer exits with status 1; earlier layers' output stays as written.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from labormart.plans import layers
+from labormart.plans import layers, queries
 from labormart.sources import jdbc
 
 
@@ -71,9 +77,41 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--mart-dir")
     everything.add_argument("--connections", type=int, default=jdbc.DEFAULT_WRITE_CONNECTIONS)
     everything.add_argument("--run-date", required=True)
+    query = sub.add_parser("query", help="run one named job over a tables folder")
+    query.add_argument("name", choices=sorted(_named_jobs()))
+    query.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
+    query.add_argument("--country", default=None)
+    query.add_argument("--page", type=int, default=None)
+    query.add_argument("--page-size", type=int, default=None)
+    shown = query.add_mutually_exclusive_group(required=True)
+    shown.add_argument("--out", help="write the result here as Parquet")
+    shown.add_argument("--show", type=int, help="print this many rows")
     return parser
 
 
+def _named_jobs() -> dict:
+    """Public jobs of :mod:`labormart.plans.queries` taking ``(spark, tables_dir, ...)``."""
+    return {
+        name: fn
+        for name, fn in inspect.getmembers(queries, inspect.isfunction)
+        if not name.startswith("_") and fn.__module__ == queries.__name__
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    }
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace):
+    job = _named_jobs()[args.name]
+    accepted = inspect.signature(job).parameters
+    options = {"country": args.country, "page": args.page, "page_size": args.page_size}
+    kwargs = {k: v for k, v in options.items() if v is not None and k in accepted}
+    df = job(spark, args.tables, **kwargs)
+    if args.out:
+        df.write.mode("overwrite").parquet(args.out)
+    else:
+        df.show(args.show, truncate=False)
+    return spark.createDataFrame([(args.name, "done")], "query string, status string")
+
+
 def _stats_loader(spark: SparkSession, args: argparse.Namespace):
     """Read the statistics table only when called, after the postings are landed."""
     return lambda: jdbc.read_table(
@@ -106,6 +144,8 @@ def main(argv: list[str] | None = None) -> int:
             postings = layers.read_bronze(spark, args.bronze, layers.BRONZE_POSTINGS)
             stats = layers.read_bronze(spark, args.bronze, layers.BRONZE_STATS)
             result = layers.processor_run(spark, postings, stats, args.silver, args.run_date)
+        elif args.layer == "query":
+            result = _run_query(spark, args)
         elif args.layer == "datamart":
             result = layers.datamart_run(spark, args.silver, _store(spark, args), args.snapshot)
         else:

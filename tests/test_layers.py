@@ -96,3 +96,14 @@ def test_cli_feeder_lands_postings_when_statistics_database_is_unreachable(spark
     )
     assert code == 1
     assert spark.read.parquet(f"{root}/bronze/offres_emploi").count() == 7
+
+
+def test_cli_runs_a_named_query(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    code = cli.main(["query", "serve_top_jobs_country", "--tables", sf0001, "--country", "France", "--page", "1",
+                     "--page-size", "3", "--out", f"{root}/page"])
+    assert code == 0
+    rows = spark.read.parquet(f"{root}/page").collect()
+    assert 0 < len(rows) <= 3 and {r.country for r in rows} == {"France"}
+    with pytest.raises(SystemExit):
+        cli.main(["query", "no_such_job", "--tables", sf0001, "--show", "5"])
