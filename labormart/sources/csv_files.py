@@ -77,9 +77,26 @@ def _csv_reader(spark: SparkSession):
     )
 
 
-def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """Raw header names as Spark reads them from the first file (no data is parsed)."""
-    return _csv_reader(spark).csv(folder).columns
+def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Each ``*.csv`` file under ``folder`` with its raw header names.
+
+    The header is the first line of the file's first block, split on commas
+    (header names hold no quotes or commas). One row per file reaches the
+    driver, like a file listing.
+    """
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .text(folder)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("value"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+    )
+    first = lines.groupBy("path").agg(F.min_by("value", "_line").alias("header")).collect()
+    return {r["path"]: r["header"].rstrip("\r").split(",") for r in first}
 
 
 def qualified(path: str) -> str:
@@ -99,30 +116,46 @@ def relative_file_name(base: str) -> Column:
 def read_delivered_csv(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
     """Every ``*.csv`` record under ``folder`` as strings, with cleaned column names.
 
-    Adds ``file_name`` (the file's path relative to ``relative_to``, by default
-    the parent of ``folder``), ``file_modification_time`` and the raw text of
-    malformed records in ``_corrupt_record``. Raises ``ValueError`` when
-    cleaned names collide ignoring case.
+    Each file is read under its own header: files are grouped by their cleaned
+    header names and each group is parsed with those names, so a delivery with
+    another column order is still labelled correctly; groups are unioned by
+    name. Adds ``file_name`` (the file's path relative to ``relative_to``, by
+    default the parent of ``folder``), ``file_modification_time`` and the raw
+    text of malformed records in ``_corrupt_record``. Raises ``ValueError``
+    when two cleaned names of one file are equal ignoring case.
     """
-    names = [clean_header_name(n) for n in header_names(spark, folder)]
-    check_no_collision(names)
-    schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-    )
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, raw in sorted(file_headers(spark, folder).items()):
+        names = tuple(clean_header_name(n) for n in raw)
+        check_no_collision(names)
+        groups.setdefault(names, []).append(path)
+    if not groups:
+        raise ValueError(f"no CSV files under {folder}")
     base = relative_to or os.path.dirname(folder.rstrip("/"))
-    raw = (
-        _csv_reader(spark)
-        .schema(schema)
-        .option("enforceSchema", True)
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .csv(folder)
-    )
-    return raw.select(
-        relative_file_name(base).alias("file_name"),
-        *names,
-        F.col(CORRUPT_COLUMN),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-    )
+    parts = []
+    for names, paths in groups.items():
+        schema = T.StructType(
+            [T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+        )
+        raw = (
+            _csv_reader(spark)
+            .schema(schema)
+            .option("enforceSchema", True)
+            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+            .csv(paths)
+        )
+        parts.append(
+            raw.select(
+                relative_file_name(base).alias("file_name"),
+                *names,
+                F.col(CORRUPT_COLUMN),
+                F.col("_metadata.file_modification_time").alias("file_modification_time"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def field_count(raw_record: Column) -> Column:

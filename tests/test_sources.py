@@ -112,3 +112,19 @@ def test_latest_snapshot_reads_only_its_partition(spark):
     snapshots.write_dated_snapshot(_day_rows(spark, "new", 2), root, "2024-01-01")
     plan = plan_text(snapshots.read_snapshots(spark, root))
     assert "PartitionFilters: [isnotnull(year" in plan and "(day#" in plan
+
+
+def test_files_with_another_column_order_are_labelled_by_their_own_header(spark):
+    root = _tmp()
+    _write(f"{root}/incoming/a/1.csv", "x,y\r\n1,2\r\n")
+    _write(f"{root}/incoming/b/2.csv", " y ,x\n20,10\n")
+    rows = sorted((r.file_name, r.x, r.y) for r in csv_files.read_delivered_csv(spark, f"{root}/incoming").collect())
+    assert rows == [("incoming/a/1.csv", "1", "2"), ("incoming/b/2.csv", "10", "20")]
+
+
+def test_a_clash_in_any_file_is_an_error(spark):
+    root = _tmp()
+    _write(f"{root}/incoming/a/1.csv", "x,y\n1,2\n")
+    _write(f"{root}/incoming/b/2.csv", "a b,A_B\n1,2\n")
+    with pytest.raises(ValueError):
+        csv_files.read_delivered_csv(spark, f"{root}/incoming")
