@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
         )
     )
     first = lines.groupBy("path").agg(F.min_by("value", "_line").alias("header")).collect()
-    return {r["path"]: r["header"].rstrip("\r").split(",") for r in first}
+    return {unquote(r["path"]): r["header"].rstrip("\r").split(",") for r in first}
 
 
 def qualified(path: str) -> str:
@@ -106,11 +107,16 @@ def qualified(path: str) -> str:
     return "file:" + os.path.abspath(path).rstrip("/")
 
 
+def scanned_path() -> Column:
+    """The scanned file's path, decoded from the URI form Spark reports (``%20`` -> space, ``+`` kept)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def relative_file_name(base: str) -> Column:
     """The scanned file's path relative to folder ``base`` (its full path when outside it)."""
     prefix = qualified(base) + "/"
-    path = F.col("_metadata.file_path")
-    return F.when(path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(path)
+    path = scanned_path()
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
 def read_delivered_csv(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:

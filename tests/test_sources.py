@@ -128,3 +128,10 @@ def test_a_clash_in_any_file_is_an_error(spark):
     _write(f"{root}/incoming/b/2.csv", "a b,A_B\n1,2\n")
     with pytest.raises(ValueError):
         csv_files.read_delivered_csv(spark, f"{root}/incoming")
+
+
+def test_paths_with_spaces_and_plus(spark):
+    root = _tmp()
+    _write(f"{root}/incoming/my feed/a+b c.csv", "x,y\n1,2\n")
+    rows = [(r.file_name, r.x) for r in csv_files.read_delivered_csv(spark, f"{root}/incoming").collect()]
+    assert rows == [("incoming/my feed/a+b c.csv", "1")]
