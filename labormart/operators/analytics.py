@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import round_half_up, smoothed_ratio
 from labormart.operators.enrich import attach_key_stats, postings_by_key, stats_by_key
-from labormart.operators.joins import fits_broadcast, join_small
+from labormart.operators.joins import join_small
 
 GROUP_KEYS = ("Job_Title", "Country", "Work_Type")
 
@@ -39,7 +39,9 @@ def rank_in_group(df: DataFrame, partition_cols: Sequence[str], order_col: str,
     histogram meets in one task per partition key; it holds one row per
     distinct value, far fewer than the rows when a partition (one country)
     holds a large share of them. The histogram is joined back on equality,
-    NULL-safe, behind the usual size check.
+    NULL-safe, in the same job: adaptive execution measures the histogram
+    once it is built and broadcasts it when small, otherwise the join shuffles
+    with skewed partitions split. No separate job re-reads the input.
     """
     keys = [*partition_cols, order_col]
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -54,8 +56,7 @@ def rank_in_group(df: DataFrame, partition_cols: Sequence[str], order_col: str,
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    joined = df.join(F.broadcast(ranks), cond, "left") if fits_broadcast(ranks) else df.join(ranks, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
+    return df.join(ranks, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
 def group_count_avg(enriched: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:

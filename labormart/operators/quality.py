@@ -94,6 +94,19 @@ def validate_stats(df: DataFrame) -> DataFrame:
     return filter_rules(df, stats_rules())
 
 
+def funnel_aggregates(rules: Sequence[Rule], input_label: str = "input") -> list[tuple[str, Column]]:
+    """``(label, aggregate)`` per funnel step: all rows, then rows passing rules 1..i.
+
+    Usable in ``agg`` or in ``DataFrame.observe`` during a write.
+    """
+    steps = [(input_label, F.count(F.lit(1)).alias("s0"))]
+    cumulative = F.lit(True)
+    for i, rule in enumerate(rules, start=1):
+        cumulative = cumulative & rule.passes
+        steps.append((rule.name, F.count_if(cumulative).alias(f"s{i}")))
+    return steps
+
+
 def validation_funnel(df: DataFrame, rules: Sequence[Rule], input_label: str = "input") -> DataFrame:
     """Rows surviving each rule applied in order, computed in a single pass.
 
@@ -101,18 +114,13 @@ def validation_funnel(df: DataFrame, rules: Sequence[Rule], input_label: str = "
     step i counts rows passing rules 1..i. One aggregate over one scan replaces
     the separate count action per rule.
     """
-    aggs = [F.count(F.lit(1)).alias("s0")]
-    cumulative = F.lit(True)
-    for i, rule in enumerate(rules, start=1):
-        cumulative = cumulative & rule.passes
-        aggs.append(F.count_if(cumulative).alias(f"s{i}"))
-    counts = df.agg(*aggs)
-    labels = [input_label] + [r.name for r in rules]
+    steps = funnel_aggregates(rules, input_label)
+    counts = df.agg(*[agg for _, agg in steps])
     stacked = F.explode(
         F.array(
             *[
                 F.struct(F.lit(i).alias("step"), F.lit(label).alias("rule"), F.col(f"s{i}").alias("n_rows"))
-                for i, label in enumerate(labels)
+                for i, (label, _) in enumerate(steps)
             ]
         )
     )

@@ -1,4 +1,4 @@
-"""Materialise a DataFrame once for several consumers, then release it."""
+"""Materialise a DataFrame once for several consumers."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from labormart.session import shared_dir
+
 
 @contextmanager
 def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
@@ -22,3 +24,20 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield df
     finally:
         df.unpersist()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results (aggregated groups) that several later
+    steps read, including separate jobs such as a size check: they read the
+    checkpointed files instead of recomputing the plan, so the large input
+    behind it is scanned once. The files live in ``spark.checkpoint.dir``, so
+    they survive the loss of an executor.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = shared_dir(df.sparkSession)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import ceil_div, loose_equals
+from labormart.operators.reuse import checkpointed
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -58,11 +59,13 @@ def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_si
     """One ordered page with ``total`` and ``total_pages`` repeated on each row.
 
     Page ``p`` of size ``s`` holds places ``(p-1)*s+1`` to ``p*s``; a page past
-    the end is empty. The total is a distributed count; the page is
-    ``orderBy`` + ``offset`` + ``limit``, which plans as a top-k where each task
-    keeps at most ``p*s`` rows, so no task ever holds the whole table.
+    the end is empty. The input (a mart) is checkpointed once, then the total is
+    a distributed count and the page is ``orderBy`` + ``offset`` + ``limit``,
+    which plans as a top-k where each task keeps at most ``p*s`` rows, so no
+    task ever holds the whole table and the mart's inputs are read once.
     """
     check_page_args(page, page_size)
+    df = checkpointed(df)
     total = df.count()
     pages = (total + page_size - 1) // page_size
     rows = df.orderBy(*_ordering(order)).offset((page - 1) * page_size).limit(page_size)

@@ -31,17 +31,16 @@ ADJUSTED = "CVS-CJO"
 def title_share_by_country(postings: DataFrame) -> DataFrame:
     """Per raw country and title: valid postings, share of the country (%), rank by count.
 
-    Country totals are a second aggregate joined back (one row per country),
-    and the rank comes from :func:`labormart.operators.analytics.rank_in_group`,
-    so no country's titles are gathered into one task.
+    Country totals are a second aggregate joined back in the same job (one
+    row per country; adaptive execution broadcasts it once measured), and the
+    rank comes from :func:`labormart.operators.analytics.rank_in_group`, so no
+    country's titles are gathered into one task.
     """
     counts = (
-        pipeline.valid_postings(postings)
-        .groupBy("Country", "Job_Title")
-        .agg(F.count(F.lit(1)).alias("n_postings"))
+        pipeline.valid_postings(postings).groupBy("Country", "Job_Title").agg(F.count(F.lit(1)).alias("n_postings"))
     )
     totals = counts.groupBy("Country").agg(F.sum("n_postings").alias("_country_total"))
-    shared = join_small(counts, totals, "Country", "inner").select(
+    shared = counts.join(totals, "Country", "inner").select(
         "Country",
         "Job_Title",
         "n_postings",

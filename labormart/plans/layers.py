@@ -159,18 +159,22 @@ def processor_run(
     Only the run date's snapshots are replaced; earlier dates stay.
     """
     try:
-        rules = quality.posting_rules(postings)
-        funnel = quality.validation_funnel(postings, rules).collect()
-        for row in funnel:
-            log.info("validation step %d (%s): %d rows", row["step"], row["rule"], row["n_rows"])
+        # The postings funnel is observed while the joined rows are written, so
+        # it costs no pass of its own; the statistics table is small.
+        steps = quality.funnel_aggregates(quality.posting_rules(postings))
+        funnel = Observation("funnel")
+        observed = postings.observe(funnel, *[agg for _, agg in steps])
         stats_funnel = quality.validation_funnel(stats, quality.stats_rules()).collect()
-        raw_postings, valid_postings = funnel[0]["n_rows"], funnel[-1]["n_rows"]
         raw_stats, valid_stats = stats_funnel[0]["n_rows"], stats_funnel[-1]["n_rows"]
 
-        joined = pipeline.enriched(postings, stats)
+        joined = pipeline.enriched(observed, stats)
         n_joined = _write_observed(
             joined, lambda d: write_dated_snapshot(d, f"{silver_root}/{SILVER_ENRICHED}", run_date), "joined"
         )
+        survivors = [int(funnel.get[f"s{i}"]) for i in range(len(steps))]
+        for i, ((label, _), n) in enumerate(zip(steps, survivors)):
+            log.info("validation step %d (%s): %d rows", i, label, n)
+        raw_postings, valid_postings = survivors[0], survivors[-1]
         ranked = pipeline.ranked(postings, stats)
         n_ranked = _write_observed(
             ranked, lambda d: write_dated_snapshot(d, f"{silver_root}/{SILVER_RANKED}", run_date), "ranked"

@@ -25,35 +25,38 @@ def delivery_quality_by_day(postings: DataFrame) -> DataFrame:
     earlier day. ``n_salary_changed`` counts those re-delivered rows whose
     ``Salary_Range`` text (NULL included) had never been delivered for that
     ``Job_Id`` before this day.
+
+    Rows and distinct rows per day come from one aggregate over all columns
+    (the distinct rows with their number of copies; a partial aggregate, so
+    copies collapse before the shuffle). Re-deliveries need only three
+    columns: they come from a narrow aggregate per ``(Job_Id, day, salary)``
+    that the first-seen days and the flags share.
     """
-    keyed = postings.where(F.col("Job_Id").isNotNull())
-    first_day = keyed.groupBy("Job_Id").agg(F.min("batch_day").alias("_first_day"))
+    distinct_rows = postings.groupBy(*postings.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_day = distinct_rows.groupBy("batch_day").agg(
+        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    )
     salary_key = F.coalesce(F.col("Salary_Range"), F.lit("\u0000"))
-    first_salary_day = keyed.groupBy("Job_Id", salary_key.alias("_salary")).agg(
-        F.min("batch_day").alias("_salary_day")
+    keyed = (
+        postings.where(F.col("Job_Id").isNotNull())
+        .groupBy("Job_Id", "batch_day", salary_key.alias("_salary"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
+    first_day = keyed.groupBy("Job_Id").agg(F.min("batch_day").alias("_first_day"))
+    first_salary_day = keyed.groupBy("Job_Id", "_salary").agg(F.min("batch_day").alias("_salary_day"))
+    redelivered = F.col("_first_day") < F.col("batch_day")
+    changed = redelivered & (F.col("_salary_day") == F.col("batch_day"))
     flagged = (
-        keyed.withColumn("_salary", salary_key)
-        .join(first_day, "Job_Id")
+        keyed.join(first_day, "Job_Id")
         .join(first_salary_day, ["Job_Id", "_salary"])
-        .select(
-            "batch_day",
-            (F.col("_first_day") < F.col("batch_day")).alias("_redelivered"),
-            ((F.col("_first_day") < F.col("batch_day")) & (F.col("_salary_day") == F.col("batch_day"))).alias(
-                "_salary_changed"
-            ),
-        )
         .groupBy("batch_day")
         .agg(
-            F.count_if("_redelivered").alias("n_redelivered"),
-            F.count_if("_salary_changed").alias("n_salary_changed"),
+            F.sum(F.when(redelivered, F.col("_copies")).otherwise(0)).alias("n_redelivered"),
+            F.sum(F.when(changed, F.col("_copies")).otherwise(0)).alias("n_salary_changed"),
         )
     )
-    rows = postings.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_rows = postings.dropDuplicates().groupBy("batch_day").agg(F.count(F.lit(1)).alias("n_distinct"))
     return (
-        rows.join(distinct_rows, "batch_day")
-        .join(flagged, "batch_day", "left")
+        per_day.join(flagged, "batch_day", "left")
         .select(
             "batch_day",
             "n_rows",

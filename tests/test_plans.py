@@ -38,11 +38,14 @@ def test_funnel_scans_postings_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
 
 
-def test_statistics_side_is_broadcast(spark, sf001):
-    for job in (q.silver_enriched, q.silver_ranked, q.mart_supply_demand):
-        plan = plan_text(job(spark, sf001))
-        assert "BroadcastHashJoin" in plan, job.__name__
-        assert "SortMergeJoin" not in plan, job.__name__
+def test_small_sides_are_broadcast(spark, sf001):
+    # The executed (adaptive) plan: every small side ends up broadcast.
+    for job in (q.silver_enriched, q.silver_ranked, q.mart_supply_demand, q.title_share_by_country):
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        final = plan_text(df).split("== Initial Plan ==")[0]
+        assert "BroadcastHashJoin" in final, job.__name__
+        assert "SortMergeJoin" not in final, job.__name__
 
 
 def test_fan_out_rows_are_not_built_for_marts(spark, sf001):
