@@ -13,11 +13,10 @@ statistics side is reduced to one row per key before it is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, round_half_up, to_double_strict
-from labormart.operators.analytics import rank_in_group
 from labormart.operators.enrich import postings_by_key
 from labormart.operators.joins import join_small
 from labormart.plans import pipeline
@@ -31,22 +30,35 @@ ADJUSTED = "CVS-CJO"
 def title_share_by_country(postings: DataFrame) -> DataFrame:
     """Per raw country and title: valid postings, share of the country (%), rank by count.
 
-    Country totals are a second aggregate joined back in the same job (one
-    row per country; adaptive execution broadcasts it once measured), and the
-    rank comes from :func:`labormart.operators.analytics.rank_in_group`, so no
-    country's titles are gathered into one task.
+    Rank and country total both come from one histogram of
+    ``(country, count)`` pairs (rank = 1 + titles with a larger count; total =
+    sum of count x titles), joined back once, NULL-safe, in the same job. No
+    country's titles are gathered into one task and postings are read once.
     """
     counts = (
         pipeline.valid_postings(postings).groupBy("Country", "Job_Title").agg(F.count(F.lit(1)).alias("n_postings"))
     )
-    totals = counts.groupBy("Country").agg(F.sum("n_postings").alias("_country_total"))
-    shared = counts.join(totals, "Country", "inner").select(
+    hist = counts.groupBy("Country", "n_postings").agg(F.count(F.lit(1)).alias("_titles"))
+    per_country = Window.partitionBy("Country")
+    larger = per_country.orderBy(F.col("n_postings").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    summary = hist.select(
+        F.col("Country").alias("_r_country"),
+        F.col("n_postings").alias("_r_n"),
+        (F.coalesce(F.sum("_titles").over(larger), F.lit(0)) + F.lit(1)).cast("int").alias("rank_in_country"),
+        F.sum(F.col("n_postings") * F.col("_titles")).over(per_country).alias("_country_total"),
+    )
+    joined = counts.join(
+        summary,
+        F.col("Country").eqNullSafe(F.col("_r_country")) & F.col("n_postings").eqNullSafe(F.col("_r_n")),
+        "left",
+    )
+    return joined.select(
         "Country",
         "Job_Title",
         "n_postings",
         round_half_up(F.lit(100.0) * F.col("n_postings") / F.col("_country_total"), 2).alias("share_pct"),
+        "rank_in_country",
     )
-    return rank_in_group(shared, ["Country"], "n_postings", "rank_in_country")
 
 
 def latest_quarter_stats(stats: DataFrame) -> DataFrame:
