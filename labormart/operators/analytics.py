@@ -2,9 +2,9 @@
 
 Groups are counted before any join with the statistics (see
 :mod:`labormart.operators.enrich`), so every shuffle here carries at most one
-row per group and partition, whatever the number of postings. The rank window
-is partitioned by country over already-aggregated groups, so a country holding a
-third of all postings still contributes only one row per title and work type.
+row per group and partition, whatever the number of postings. Ranks within a
+country come from a histogram of counts (see :func:`rank_in_group`), so even a
+country with very many groups is never sorted in one task.
 """
 
 from __future__ import annotations
