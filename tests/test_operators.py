@@ -246,3 +246,15 @@ def test_salted_shuffle_join_equals_broadcast_join(spark):
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, salted.select(*broadcast.columns).collect()))
     inner = joins.join_small(large, small, "k", "inner", max_rows=0, salt_buckets=8, hot_share=0.1)
     assert inner.count() == large.where("k = 'HOT'").count() * 2 + large.where("k = 'K1'").count()
+
+
+def test_salted_left_join_keeps_null_keys(spark):
+    from labormart.operators import joins
+
+    # Made-up rows: a hot key, a NULL key and a key with no match.
+    large = spark.createDataFrame([("HOT", i) for i in range(50)] + [(None, 99), ("COLD", 7)], "k string, v int")
+    small = spark.createDataFrame([("HOT", 1), ("HOT", 2)], "k string, w int")
+    salted = joins.join_small(large, small, "k", "left", max_rows=0, salt_buckets=4, hot_share=0.1)
+    rows = sorted(((r.k or ""), r.v, r.w if r.w is not None else -1) for r in salted.collect())
+    assert len(rows) == 50 * 2 + 2
+    assert ("", 99, -1) in rows and ("COLD", 7, -1) in rows
