@@ -90,17 +90,14 @@ def test_delivery_quality_by_day(spark, sf001):
 
 def test_posting_delay_by_country(spark, sf001):
     rows = {r.Country: r for r in q.posting_delay_by_country(spark, sf001).collect()}
-    con = duck(sf001)
-    exact = con.execute(
-        "WITH " + sql._VALID_POSTINGS_CTE + """
-        SELECT Country, count(*), count_if(batch_day - Job_Posting_Date > 7), count_if(batch_day - Job_Posting_Date < 0),
-               list(batch_day - Job_Posting_Date ORDER BY batch_day - Job_Posting_Date)
-        FROM valid_postings GROUP BY Country"""
-    ).fetchall()
-    assert rows.keys() == {r[0] for r in exact}
-    for country, n, late, early, delays in exact:
+    valid = duck(sf001).execute(sql.VALID_POSTINGS_SQL).df()
+    valid["delay"] = [(b - d).days for b, d in zip(valid["batch_day"], valid["Job_Posting_Date"])]
+    assert rows.keys() == set(valid["Country"])
+    for country, group in valid.groupby("Country"):
+        delays = sorted(group["delay"])
+        n = len(delays)
         r = rows[country]
-        assert (r.n_valid, r.n_late, r.n_before_posting) == (n, late, early)
+        assert (r.n_valid, r.n_late, r.n_before_posting) == (n, sum(d > 7 for d in delays), sum(d < 0 for d in delays))
         assert r.median_delay_days in delays and r.p95_delay_days in delays
         assert delays.index(r.median_delay_days) <= -(-n // 2) <= len(delays) - delays[::-1].index(r.median_delay_days)
 
