@@ -135,7 +135,7 @@ def _throw(items, weights, owner, limit):
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 22):
+    for batch in slices(batches, "text", 1 << 19):
         hashes, bounds = shingles(batch["text"])
         sizes = np.diff(bounds)
         rows = np.flatnonzero(sizes)
@@ -183,7 +183,7 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are similar enough, compared shingle by shingle."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a", 1 << 22):
+        for batch in slices(batches, "text_a", 1 << 20):
             sides = []
             for side in "ab":
                 ids, place, row = np.unique(batch[side].to_numpy(), return_index=True, return_inverse=True)
