@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 LENIENT_DATE_PATTERN = r"^ *([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?![0-9])"
 
 # A plain decimal number with optional sign, fraction and exponent.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
 
 def _col(c: Column | str) -> Column:

@@ -33,9 +33,9 @@ def read_table(
     bounds = (
         spark.read.format("jdbc").option("url", url).option("dbtable", bounds_query).options(**props).load().first()
     )
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return reader.load()
-    lo, hi = bounds["lo"], bounds["hi"]
+    lo, hi = bounds  # by position: some databases return aliases in upper case
     return (
         reader.option("partitionColumn", partition_column)
         .option("lowerBound", str(lo))
