@@ -22,9 +22,13 @@ from labormart.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: null texts, texts without letters or without any known n-gram.
 
-    ``lang`` is set to the language found.
+    ``lang`` is set to the language found. Where no document is labelled there is nothing to
+    learn languages from: every text with a letter stays then, and ``lang`` as it is.
     """
-    found = docs.withColumn("_found", predicted(F.col("text"), train_profiles(docs)))
+    profiles = train_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", predicted(F.col("text"), profiles))
     found = found.where((F.col("_found.language") != UNDETERMINED) & (F.col("_found.score") > 0))
     return found.withColumn("lang", F.col("_found.language")).select(*docs.columns)
 

@@ -159,6 +159,15 @@ def test_texts_without_letters_have_no_language(spark, texts):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_unlabelled_corpus_keeps_its_texts(spark, texts):
+    import corpus_pipeline
+
+    unlabelled = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in texts} - {900, 901, 902}
+
+
 def test_license_statements_are_told_apart(spark, texts):
     stated = {1000: "Licensed under the Apache License, Version 2.0.", 1001: "Released under the MIT License.", 1002: "All rights reserved."}
     rows = [*texts, *((i, f"{prose(i, 40)}\n{text}\n{prose(i + 9, 40)}", "a") for i, text in stated.items()), (1003, "He lost his license to drive.", "a")]
