@@ -62,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training batches: one row per sequence."""
+    """Training batches: one row per sequence, with its token ids."""
     return pack_whole(docs)
 
 

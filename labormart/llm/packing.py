@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labormart.llm.common import stored
+from labormart.llm.common import slices, stored
 from labormart.llm.tokens import tokenizer_path
 from labormart.sources.tables import read_table
 
@@ -30,18 +30,30 @@ GROUP_BATCHES = 100
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def token_counts(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Number of ids of every whole text (doc_id, n_tokens), with one more that ends the document."""
+def sequences(documents: DataFrame, vocabulary: str, longest: int = MOST_TOKENS) -> DataFrame:
+    """Token ids of every text in pieces of at most ``longest``: rows (doc_id, start, length, ids).
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each text is encoded whole and ends with one id more, the first after the vocabulary's own.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
-            sizes = [len(encoding.encode_ordinary(text or "")) + 1 for text in (t.as_py() for t in batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
-
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+        end = max(ranks.values()) + 1
+        for batch in slices(batches, "text", 1 << 22):
+            texts = [np.array([*encoding.encode_ordinary(t.as_py() or ""), end], np.int32) for t in batch["text"]]
+            sizes = np.array([len(ids) for ids in texts])
+            pieces = -(-sizes // longest)
+            row = np.repeat(np.arange(len(texts)), pieces)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * longest
+            length = np.minimum(longest, sizes[row] - start)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(texts)))
+            columns = [batch["doc_id"].take(pa.array(row)), pa.array(start), pa.array(length), ids]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids"])
+
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, start long, length long, ids array<int>")
 
 
 def boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -70,16 +82,27 @@ def boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[in
 def pack(
     sizes: DataFrame, longest: int = MOST_TOKENS, buckets: int = BUCKETS, budget: int = BATCH_TOKENS
 ) -> DataFrame:
-    """Batches for documents of known ``sizes`` (doc_id, n_tokens): one row per sequence.
+    """Batches for documents of known ``sizes`` (doc_id, n_tokens): one row per sequence, as `pack_sequences` returns.
 
-    Returns doc_id, start and length of the sequence in the document, bucket (the padded
-    length), batch (unique) and slot in it. No batch exceeds ``budget`` padded tokens.
-    Documents of null or no tokens have no row; repeated rows are packed as often as they
-    occur. The histogram has at most ``longest`` bars, so it is small at any scale.
+    Documents of null or no tokens have no row.
     """
     start = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest)))
     pieces = sizes.where("n_tokens > 0").select("doc_id", "n_tokens", start.alias("start"))
     pieces = pieces.select("doc_id", "start", F.least(F.lit(longest), F.col("n_tokens") - F.col("start")).alias("length"))
+    return pack_sequences(pieces, longest, buckets, budget)
+
+
+def pack_sequences(
+    pieces: DataFrame, longest: int = MOST_TOKENS, buckets: int = BUCKETS, budget: int = BATCH_TOKENS
+) -> DataFrame:
+    """Batches of ``pieces`` (doc_id, start, length and any others, such as the ids): one row per sequence.
+
+    Returns doc_id, start and length of the sequence in the document, bucket (the padded
+    length), batch (unique), slot in it and the other columns. No batch exceeds ``budget``
+    padded tokens. Repeated rows are packed as often as they occur. The histogram has at
+    most ``longest`` bars, so it is small at any scale.
+    """
+    others = [c for c in pieces.columns if c not in ("doc_id", "start", "length")]
     bars = pieces.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").collect()
     lengths, counts = np.array([b["length"] for b in bars], np.int64), np.array([b["n"] for b in bars], np.int64)
     ends = boundaries(lengths, counts, buckets) if bars else [longest]
@@ -92,16 +115,16 @@ def pack(
     chosen = F.array(*[F.struct(F.lit(e).alias("bucket"), F.lit(r).alias("room"), F.lit(g).alias("groups")) for e, r, g in plan])
     pieces = pieces.withColumn("p", F.filter(chosen, lambda p: p["bucket"] >= F.col("length"))[0])
     group = F.pmod(F.xxhash64("doc_id", "start"), F.col("p.groups"))
-    pieces = pieces.select("doc_id", "start", "length", "p.bucket", "p.room", group.alias("group"))
+    pieces = pieces.select("doc_id", "start", "length", "p.bucket", "p.room", group.alias("group"), *others)
     number = F.row_number().over(Window.partitionBy("bucket", "group").orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start")) - 1
     numbered = pieces.withColumn("number", number)
     batch = F.format_string("%d-%d-%d", "bucket", "group", F.floor(F.col("number") / F.col("room")))
-    return numbered.select("doc_id", "start", "length", "bucket", batch.alias("batch"), (F.col("number") % F.col("room")).alias("slot"))
+    return numbered.select("doc_id", "start", "length", "bucket", batch.alias("batch"), (F.col("number") % F.col("room")).alias("slot"), *others)
 
 
 def pack_whole(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """Batches over all of ``documents`` (doc_id, text), counted in byte-level BPE tokens."""
-    return pack(stored(token_counts(documents, tokenizer_path("byte_bpe_50k.tiktoken", folder)), "token-counts"))
+    """Batches over all of ``documents`` (doc_id, text), with the byte-level BPE ``ids`` of each sequence."""
+    return pack_sequences(stored(sequences(documents, tokenizer_path("byte_bpe_50k.tiktoken", folder)), "sequences"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

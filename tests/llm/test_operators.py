@@ -145,6 +145,19 @@ def test_batches_hold_every_token_within_budget(spark):
     assert len({(r.batch, r.slot) for r in packed}) == len(packed)
 
 
+def test_batches_hold_the_ids_of_their_texts(spark, texts):
+    packed = packing.pack_whole(documents(spark, [*texts, texts[0]])).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    found = {}
+    for row in sorted(packed, key=lambda r: (r.doc_id, r.start)):
+        assert len(row.ids) == row.length <= row.bucket
+        found.setdefault(row.doc_id, {})[row.start] = row.ids
+    assert len(found[950]) > 1 and sum(r.doc_id == texts[0][0] for r in packed) == 2
+    ids = {i: sum(pieces.values(), []) for i, pieces in found.items()}
+    assert {i: tokenizer.decode(own[:-1], skip_special_tokens=False) for i, own in ids.items()} == {i: text or "" for i, text, _ in texts}
+    assert len({own[-1] for own in ids.values()}) == 1
+
+
 def test_held_out_languages_are_recognised(spark, sf001):
     found = language.identify_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = found.where("held_out and length(text) > 50").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
@@ -245,4 +258,4 @@ def test_pipeline_runs_all_stages(spark, sf0001):
 
     assert os.path.basename(sf0001) == "sf0.001"
     packed = corpus_pipeline.run(spark, sf0001)
-    assert packed.count() > 0 and packed.columns == ["doc_id", "start", "length", "bucket", "batch", "slot"]
+    assert packed.count() > 0 and packed.columns == ["doc_id", "start", "length", "bucket", "batch", "slot", "ids"]
