@@ -6,8 +6,9 @@ fixed, hashed shower of darts over the plane of weight and time; of the darts th
 fall below the document's weights, each coordinate keeps the earliest. Two documents
 agree in a coordinate with the probability of their weighted Jaccard similarity.
 
-Words are runs of letters and digits in lower case. A text of fewer words is one
-shingle; a text without words resembles nothing.
+Words are runs of letters and digits in lower case. In scripts written without spaces
+every character is a word. A text of fewer words is one shingle; a text without words
+resembles nothing.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ BANDS, BAND_ROWS = 25, 5
 LIKELY = 85
 BLOCK = 1 << 20
 
+# Signs outside ASCII, such as curly quotes, dashes and no-break spaces.
+SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+# Characters of scripts that put no spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+# Bytes of words, once all signs outside ASCII are spaces.
 _WORD = np.zeros(256, bool)
 _WORD[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -40,7 +46,8 @@ _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of ``texts`` in order, and where each text's start, with the end at last."""
-    data, bounds = text_bytes(pc.utf8_lower(texts))
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), SIGNS, " ")
+    data, bounds = text_bytes(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
     word = _WORD[data]
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True

@@ -82,6 +82,16 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark, texts):
     assert found == expected
 
 
+def test_near_duplicates_differ_in_typography_or_one_ideograph(spark):
+    french = " ".join(f"l'{a} d'{b}" for a, b in zip(prose(20, 60).split(), prose(21, 60).split(), strict=True))
+    spaced = prose(22, 60)
+    chinese = "".join(chr(0x4E00 + 7 * i) for i in range(80))
+    rows = [(1, french), (2, french.replace("'", "\u2019")), (3, spaced), (4, spaced.replace(" ", "\u00a0\u2014\u00a0"))]
+    rows += [(5, chinese), (6, f"{chinese[:40]}\u3002{chinese[40:]}"), (7, f"{chinese[:40]}\u9fa0{chinese[41:]}"), (8, chinese[::-1])]
+    classes = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 5, 8: 8}
+
+
 def test_signatures_estimate_weighted_similarity():
     items = np.arange(1, 401, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     left, right = np.ones(400), np.where(np.arange(400) < 100, 3.0, 1.0)
