@@ -3,7 +3,7 @@
 The vectors of a label are spread over shards of bounded size, and each shard gets a
 hierarchical graph (Malkov and Yashunin, 2016). Every vector then queries every shard of
 its label. A search walks to the nearest vectors and from there over all that are near
-enough; its beam widens until an audit against brute force finds all links but a few.
+enough; its beam widens until every query of an audit finds what brute force finds.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ SHARD_ROWS = 8192
 QUERY_ROWS = 1024
 LINKS = 12
 BUILD_BEAM = 40
-# Every unit compares so many of its queries with the whole shard, and widens the beam until this share of links is found.
-AUDITED, RECALL = 64, 0.995
+# Every unit compares so many of its queries with the whole shard. Each must find all its links and so many nearest vectors.
+AUDITED, NEAREST = 64, 10
 
 
 class Graph:
@@ -118,16 +118,20 @@ class Graph:
             self.incoming = order // self.links[0].shape[1], starts
         return self.incoming
 
+    def nearest(self, query: np.ndarray, beam: int) -> list[tuple[float, int]]:
+        """The ``beam`` nearest nodes found from the top layer down, as (cosine, node), nearest first."""
+        start = [self.entry]
+        for layer in range(len(self.links) - 1, 0, -1):
+            start = [self.search(query, layer, start, 1)[0][1]]
+        return self.search(query, 0, start, beam)
+
     def within(self, query: np.ndarray, least: float, beam: int) -> np.ndarray:
         """Nodes whose cosine with ``query`` is at least ``least``, as far as the beam and the links from node to node lead.
 
         The walk also passes through nodes just outside, at up to about 1.4 times the angle.
         """
         reach = 2 * least - 1
-        start = [self.entry]
-        for layer in range(len(self.links) - 1, 0, -1):
-            start = [self.search(query, layer, start, 1)[0][1]]
-        found = np.array([i for s, i in self.search(query, 0, start, beam) if s >= reach], np.int64)
+        found = np.array([i for s, i in self.nearest(query, beam) if s >= reach], np.int64)
         known = np.zeros(len(self.data), bool)
         known[found] = True
         while len(found):
@@ -147,13 +151,31 @@ def _unit(data: np.ndarray) -> np.ndarray:
     return data / np.sqrt((data**2).sum(axis=1, keepdims=True))
 
 
-def linked(graph: Graph, queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """For every query the nodes within ``least``, with a beam as wide as the audit asks for."""
+def linked(graph: Graph, queries: np.ndarray, least: float, own: np.ndarray | None = None) -> list[np.ndarray]:
+    """For every query the nodes within ``least``, with a beam as wide as the audit asks for.
+
+    ``own`` has the node of each query if they are in the graph; finding that proves nothing.
+    Every audited query has nearest vectors, so the audit also tells where there are no links.
+    A beam that would meet most of the shard gives way to comparing with all of it.
+    """
     audited = range(0, len(queries), max(1, len(queries) // AUDITED))
-    truth = {i: np.flatnonzero(graph.data @ queries[i] >= least) for i in audited}
-    links, beam = sum(map(len, truth.values())), 16
-    while beam < len(graph.data):
-        if sum(len(graph.within(queries[i], least, beam)) for i in audited) >= RECALL * links:
+    truth = {}
+    for i in audited:
+        scores = graph.data @ queries[i]
+        links = np.flatnonzero(scores >= least)
+        if own is not None:
+            scores = np.delete(scores, own[i])
+        truth[i] = links, np.sort(scores)[::-1][:NEAREST]
+
+    def passes(i: int, beam: int) -> bool:
+        links, best = truth[i]
+        scores = [s for s, node in graph.nearest(queries[i], beam) if own is None or node != own[i]][: len(best)]
+        # Equally near vectors may stand in for each other.
+        return len(scores) == len(best) and bool((scores >= best - 1e-6).all()) and len(graph.within(queries[i], least, beam)) == len(links)
+
+    beam = 16
+    while beam * graph.links[0].shape[1] < len(graph.data):
+        if all(passes(i, beam) for i in audited):
             return [graph.within(query, least, beam) for query in queries]
         beam *= 2
     return [np.flatnonzero(graph.data @ query >= least) for query in queries]
@@ -204,7 +226,8 @@ def duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
             own, queries = unblock(unit.q_ids, unit.q_data)
             part = slice(unit.part * QUERY_ROWS, (unit.part + 1) * QUERY_ROWS)
             own, queries = own[part], _unit(queries[part])
-            found = [ids[near] for near in linked(Graph(_unit(data), layers, unit.entry), queries, least)]
+            nodes = np.arange(len(ids))[part] if unit.q_shard == unit.shard else None
+            found = [ids[near] for near in linked(Graph(_unit(data), layers, unit.entry), queries, least, nodes)]
             found = [(one, near[near != one]) for one, near in zip(own.tolist(), found, strict=True)]
             count = {one: len(near) for one, near in found}
             roots = forest(ids, found)

@@ -219,6 +219,37 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i] == (60, 0, False) for i in range(200, 260)) and found[504] == (0, 504, True)
 
 
+def test_vector_links_over_several_shards_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SHARD_ROWS", 300)
+    draw = np.random.default_rng(5)
+    data = draw.normal(size=(1000, 16))
+    data[:330] = data[0]
+    data[400:600] = np.repeat(data[400:500], 2, axis=0) + 0.001 * draw.normal(size=(200, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(data)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r.n_links for r in vector_duplicates.duplicate_vectors(table).collect()}
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    assert found == {i: int(n) - 1 for i, n in enumerate((data @ data.T >= 0.98).sum(axis=1))}
+
+
+@pytest.mark.parametrize("hot", [0, 700])
+def test_links_are_found_where_the_graph_is_torn(hot):
+    draw = np.random.default_rng(6)
+    data = draw.normal(size=(1000, 16))
+    data[:hot] = data[0]
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    graph = vector_duplicates.Graph.build(data)
+    for layer in graph.links:  # no way leads to the last 100 nodes
+        layer[layer >= 900] = -1
+        layer[900:] = -1
+    graph.entry = 0
+    graph.links = graph.links[:1]
+    queries = np.concatenate([data[:hot:10], draw.normal(size=(130, 16))])
+    queries[-1] = data[950]
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    found = vector_duplicates.linked(graph, queries, 0.98)
+    assert [i.tolist() for i in found] == [np.flatnonzero(data @ q >= 0.98).tolist() for q in queries]
+
+
 def test_nearest_neighbours_are_found(spark):
     rows, odd = vectors(spark)
     table = spark.createDataFrame([*rows, *odd[:4]], "vec_id long, embedding array<float>, label int")
