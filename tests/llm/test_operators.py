@@ -199,6 +199,32 @@ def test_license_statements_are_told_apart(spark, texts):
     assert found == {1000: "apache", 1001: "mit", 1002: "all-rights-reserved"}
 
 
+def test_licenses_are_found_in_other_wordings(spark, texts):
+    stated = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "Licensed under the Apache License.": "apache",
+        "Licensed under Apache 2.0.": "apache",
+        "The tool is offered to everybody under an Apache licence": "apache",
+        "Licensed under the BSD license.": "bsd",
+        "# SPDX-License-Identifier: BSD-2-Clause": "bsd",
+        "Licensed under GPLv3.": "gpl",
+        "it under the terms of the GNU General Public License as published by": "gpl",
+        "Our parser is LGPLv2.1 licensed": "lgpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Licensed under CC BY 3.0.": "cc-by",
+        "Photos: CC-BY-NC-ND 2.5": "cc-by-nc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Copyright 2020 A. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Copyright 2020 A. All rights reserved. Redistribution and use in source and binary forms, with or without": "bsd",
+    }
+    others = ["Das gilt mit einer Lizenz.", "The Apache helicopter landed.", "She studied physics at MIT.", "He lost his license to drive."]
+    lines = [*stated, *others]
+    table = documents(spark, [*texts, *((2000 + i, line, "a") for i, line in enumerate(lines))])
+    found = {r.doc_id: r.family for r in licenses.license_statements(table, licenses.train(documents(spark, texts))).collect()}
+    assert {line: found.get(2000 + i) for i, line in enumerate(lines)} == stated | dict.fromkeys(others)
+
+
 def vectors(spark):
     draw = np.random.default_rng(3)
     data = draw.normal(size=(400, 16))
