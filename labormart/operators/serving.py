@@ -2,20 +2,20 @@
 
 Pages are placed by a total order (the mart's grain as tie-breakers), so every
 row has exactly one place and pages are disjoint and cover the mart. A single
-page is a distributed count plus a top-k; numbering every row
-(:func:`all_pages`) runs as one sorted task, which suits the marts: they are
-small by construction (a few dozen rows per country at most).
+page is a distributed count plus a top-k; :func:`all_pages` numbers every row
+range by range, so no task holds the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import ceil_div, loose_equals
 from labormart.operators.reuse import checkpointed
+from labormart.operators.running import number_rows
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -50,11 +50,6 @@ def _ordering(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in order]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "_place") -> DataFrame:
-    """Add the 1-based place of each row under ``order`` (a total order)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*_ordering(order))))
-
-
 def page_of(df: DataFrame, order: Sequence[Column | str], page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One ordered page with ``total`` and ``total_pages`` repeated on each row.
 
@@ -79,7 +74,7 @@ def all_pages(df: DataFrame, order: Sequence[Column | str], page_size: int = DEF
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"page_size must be from 1 to {MAX_PAGE_SIZE}, got {page_size!r}")
     cols = df.columns
-    numbered = number_rows(df, order)
+    numbered = number_rows(df, _ordering(order), "_place")
     place0 = F.col("_place") - F.lit(1)
     return numbered.orderBy("_place").select(
         *cols,
