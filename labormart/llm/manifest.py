@@ -175,7 +175,7 @@ def proofs(leaves: DataFrame, band: int = BAND) -> DataFrame:
     for nodes in reversed(top[1:-1]):
         paths = _paths(nodes, paths, band)
     paths = _paths(top[0], paths, band, "member string, digest string")
-    paths = paths.select(F.col("member").alias("grp"), F.lit(0).alias("place"), F.col("digest").alias("subroot"), "root", "lefts", "rights")
+    paths = paths.select(F.col("member").alias("grp"), F.lit(0).cast("long").alias("place"), F.col("digest").alias("subroot"), "root", "lefts", "rights")
     for nodes in reversed(groups[1:-1]):
         paths = _paths(nodes, paths, band)
     return _paths(leaves, paths, band, "doc_id long, leaf string, claimed string").drop("grp")

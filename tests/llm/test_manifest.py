@@ -54,7 +54,10 @@ def test_proofs_of_several_bands_match_a_plain_tree(spark):
     check(spark, rows, band=64)
 
 
-def test_more_groups_than_a_run_holds(spark):
+def test_more_groups_than_a_run_holds(spark, request):
+    # Small partitions stay apart, as they do in a large run.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
     check(spark, [(f"g{i}", i, digest(str(i)), None) for i in range(20)], band=8)
 
 
