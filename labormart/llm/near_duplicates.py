@@ -13,9 +13,10 @@ resembles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ BANDS, BAND_ROWS = 25, 5
 # A pair of similarity 0.8 agrees in 104 +- 4.4 of the 128 coordinates kept at 4 bits each.
 LIKELY = 85
 BLOCK = 1 << 20
+# Sketches of a bucket, and shingles of a family of texts, in one block. A task compares two blocks.
+BUCKET_ROWS = 8192
+FAMILY_SHINGLES = 200_000
 
 # Signs outside ASCII, such as curly quotes, dashes and no-break spaces.
 SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
@@ -205,15 +209,116 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def in_block_pairs(rows: DataFrame) -> DataFrame:
+    """Repeat ``rows`` (doc_id, blocks and others) so that any two of one group meet in one unit.
+
+    A group's rows are dealt over as many ``blocks`` as it needs. Each two of these, and each with
+    itself, are a unit (x, y), and ``own`` tells the block that a row comes from.
+    """
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = dealt.withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return met.withColumns({"x": F.least("own", "_with"), "y": F.greatest("own", "_with")}).drop("blocks", "_with")
+
+
+def joining_pairs(rows: pd.DataFrame, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of rows that join the components of a unit, as few as do.
+
+    ``alike(i, others)`` picks those that row i resembles. Rows already joined aren't compared,
+    nor those of the largest component with each other.
+    """
+    labels, own = pd.factorize(rows["component"])[0], rows["own"].to_numpy()
+    both = rows["x"].iloc[0] != rows["y"].iloc[0]
+    found = []
+    for i in np.flatnonzero(labels != np.bincount(labels).argmax()):
+        apart = labels != labels[i]
+        near = alike(i, np.flatnonzero(apart & (own != own[i]) if both else apart))
+        others, first = np.unique(labels[near], return_index=True)
+        found += [(i, near[j]) for j in first]
+        labels[np.isin(labels, others)] = labels[i]
+    return found
+
+
+def likely(sketches: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Picks the rows whose sketches agree with one as those of similar texts do."""
+
+    def alike(i: int, others: np.ndarray) -> np.ndarray:
+        differ = sketches[others] ^ sketches[i]
+        differ |= differ >> np.uint64(1)
+        differ |= differ >> np.uint64(2)
+        equal = COORDINATES - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+        return others[equal >= LIKELY]
+
+    return alike
+
+
+class Overlaps:
+    """Similarity of one of a few texts to all others at once, through lists of the texts that hold a shingle."""
+
+    def __init__(self, texts: pa.Array):
+        hashes, bounds = shingles(texts)
+        self.sizes = np.diff(bounds)
+        self.bounds, owner = bounds, np.repeat(np.arange(len(texts)), self.sizes)
+        # A shingle's second occurrence in a text is an item of its own, and so on: multisets become sets.
+        order = np.lexsort((hashes, owner))
+        hashes = hashes[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        place = np.arange(len(hashes))
+        repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+        _, self.items, counts = np.unique(mix(hashes + repeat.astype(np.uint64)), return_inverse=True, return_counts=True)
+        self.holders, self.starts, self.counts = owner[np.argsort(self.items, kind="stable")], np.cumsum(counts) - counts, counts
+
+    def similarity(self, i: int) -> np.ndarray:
+        items = self.items[self.bounds[i] : self.bounds[i + 1]]
+        counts = self.counts[items]
+        places = np.repeat(self.starts[items] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self.holders[places], minlength=len(self.sizes))
+        return shared / (self.sizes[i] + self.sizes - shared)
+
+
+def links_between(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join components of ``placed`` (band, doc_id, component, sketch, n_shingles), as few as do.
+
+    Sketches of a bucket are compared first, to see which components may belong together. Only
+    their texts are compared, in blocks of bounded size and once for all buckets. A family
+    thus costs rows in proportion to its texts times its blocks, also where no two texts are similar enough.
+    """
+
+    def components_met(rows: pd.DataFrame) -> pd.DataFrame:
+        pairs = joining_pairs(rows, likely(np.stack(rows["sketch"].to_numpy()).view(np.uint64)))
+        component = rows["component"].to_numpy()
+        return pd.DataFrame([(component[i], component[j]) for i, j in pairs], columns=["a", "b"])
+
+    size = placed.groupBy("band").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks"))
+    units = in_block_pairs(placed.select("band", "doc_id", "component", "sketch").join(size, "band"))
+    families = components(units.groupBy("band", "x", "y").applyInPandas(components_met, "a long, b long"))
+    families = stored(families.unionByName(families.select(F.col("component").alias("id"), "component").distinct()), "families")
+    families = families.select(F.col("id").alias("component"), F.col("component").alias("family"))
+
+    def similar(rows: pd.DataFrame) -> pd.DataFrame:
+        sketched, overlaps = likely(np.stack(rows["sketch"].to_numpy()).view(np.uint64)), Overlaps(pa.array(rows["text"], pa.string()))
+
+        def alike(i: int, others: np.ndarray) -> np.ndarray:
+            others = sketched(i, others)
+            return others[overlaps.similarity(i)[others] >= least] if len(others) else others
+
+        ids = rows["doc_id"].to_numpy()
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in joining_pairs(rows, alike)], columns=["a", "b"])
+
+    related = placed.select("doc_id", "component", "sketch", "n_shingles").dropDuplicates(["doc_id"]).join(families, "component")
+    size = related.groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("blocks"))
+    units = in_block_pairs(related.join(size, "family").join(texts, "doc_id").drop("n_shingles"))
+    return units.groupBy("family", "x", "y").applyInPandas(similar, "a long, b long")
+
+
 def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Class of every document of ``documents`` (doc_id, text): rows (doc_id, class_id, n_shingles).
 
     Documents with a similarity of ``least`` or more are in one class, as are those linked
     through others; ``class_id`` is the smallest doc_id in it. Texts with equal shingles
     are first reduced to one. In every bucket the others are then compared with the text
-    that meets most others, and only what that leaves in separate classes pair by pair, so
-    that a large family costs about as many comparisons as it has texts. Null and wordless
-    texts are classes of their own.
+    that meets most others; what that leaves in separate classes is compared in blocks. Null
+    and wordless texts are classes of their own.
     """
     documents = documents.select("doc_id", "text")
     signed = stored(
@@ -229,7 +334,7 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(shared, "band"), "bucket-members")
     met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
-    known = stored(met.join(signed.select("doc_id", "sketch"), "doc_id"), "bucket-texts")
+    known = stored(met.join(signed.select("doc_id", "sketch", "n_shingles"), "doc_id"), "bucket-texts")
     members = members.select("band", "doc_id").join(known, "doc_id")
     maybe, _ = maybe_among(documents, known, "doc_id")
 
@@ -242,13 +347,10 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
 
     joined = components(links)
     placed = members.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    placed = placed.select("band", "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
+    placed = placed.select("band", "doc_id", "sketch", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     placed = stored(placed.join(open_bands.select("band"), "band"), "open-buckets")
-    a, b = placed.alias("a"), placed.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & (agreement("a", "b") >= LIKELY))
-    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    more = verified(pairs, maybe, least)
+    more = stored(links_between(placed, maybe, least), "family-links")
 
     joined = components(links.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return (

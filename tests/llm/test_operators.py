@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from labormart.llm import language, licenses, mixing, near_duplicates, packing, repeated_text, token_store, vector_duplicates, vector_search, warc
 from labormart.llm.common import components
-from labormart.llm.tokens import tokenizer_path
+from labormart.llm.tokens import encoder, tokenizer_path
 from labormart.session import new_run_dir
 
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
@@ -113,6 +113,16 @@ def test_tokens_round_trip_and_random_access(spark, texts):
     assert not by_id
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    """Made-up words with capitals, accents and signs, Turkish dotted capitals among them."""
+    draw, words = random.Random(2), encoder(tokenizer_path())
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    letters = "aeıiİIÇçßẞÉéĞğΣςжЖ.,!?'-\u0307 "
+    texts = ["LİDERİ.", "İ,", "İ", "Aİ. b", "(İ)"] + ["".join(draw.choice(letters) for _ in range(12)) for _ in range(5000)]
+    for text in texts:
+        assert np.frombuffer(words.text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packing_of_bits_round_trips(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
@@ -326,3 +336,43 @@ def test_pipeline_runs_all_stages(spark, sf0001):
     assert os.path.basename(sf0001) == "sf0.001"
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 0 and packed.columns == ["doc_id", "start", "length", "bucket", "batch", "slot", "ids"]
+
+
+def test_families_around_the_threshold_match_brute_force(spark, monkeypatch):
+    """Several hundred texts of one family, most pairs of which are just below or above the similarity."""
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 60)
+    monkeypatch.setattr(near_duplicates, "FAMILY_SHINGLES", 12_000)
+    draw, base = random.Random(6), prose(60, 150).split()
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([2, 3, 4, 5])):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, prose(2000 + i, 80)) for i in range(50)]
+    sets = {i: Counter(tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)) for i, t in rows}
+    parent = {i: i for i in sets}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    ids = sorted(sets)
+    for n, i in enumerate(ids):
+        for j in ids[n + 1 :]:
+            shared = (sets[i] & sets[j]).total()
+            if shared and shared / (sets[i] | sets[j]).total() >= 0.8:
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: root(i) for i in ids}
+    assert 20 < len({root(i) for i in ids if i < 1000}) < 380
+
+
+def test_overlaps_are_weighted_similarities():
+    texts = [prose(1, 60), " ".join([prose(1, 60)] * 2), prose(2, 30), "one two", "a b c d e " * 9]
+    overlaps = near_duplicates.Overlaps(near_duplicates.pa.array(texts))
+    sets = [Counter(tuple(t.split()[j : j + 5]) for j in range(max(1, len(t.split()) - 4))) for t in texts]
+    for i, own in enumerate(sets):
+        assert np.allclose(overlaps.similarity(i), [(own & other).total() / (own | other).total() for other in sets])
