@@ -160,8 +160,8 @@ def write_tokens(documents: DataFrame, folder: str, vocabulary: str, end_id: int
     """Encode every whole text of ``documents`` (doc_id, text) and store it in order of doc_id.
 
     Each document ends with ``end_id``; a null or empty text is that id alone. Repeated
-    ids are stored as often as they occur. Ids are packed before the sort, so the
-    shuffle moves two bytes an id for a vocabulary of up to 65,536.
+    ids are stored as often as they occur. Texts are put in order before they are encoded:
+    finding the ranges of ids reads the rows twice, and encoding them costs more than moving them.
     """
     bits = encoder(vocabulary).bits
 
@@ -176,10 +176,10 @@ def write_tokens(documents: DataFrame, folder: str, vocabulary: str, end_id: int
                 counts = pa.array([len(i) for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], counts, packed], ["doc_id", "n_tokens", "packed"])
 
-    encoded = documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, packed binary")
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    encoded = ordered.mapInArrow(encode, "doc_id long, n_tokens long, packed binary")
     documents.sparkSession.dataSource.register(TokenSource)
-    ordered.write.format("token_blocks").mode("append").option("bits", bits).save(folder)
+    encoded.write.format("token_blocks").mode("append").option("bits", bits).save(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str, columns: str) -> DataFrame:

@@ -56,7 +56,8 @@ class WordEncoder(dict):
                 ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
         else:
             letters = word.rstrip(PUNCTUATION)
-            if letters != word and letters.isalpha():
+            # A capital with a dot ends in a loose mark in lower case, which joins the signs after it.
+            if letters != word and letters.isalpha() and len(letters[-1].lower()) == 1:
                 return self[letters] + self[word[len(letters) :]]
             ids = self._encode(word)
         if len(self) >= LEXICON_WORDS:
