@@ -44,13 +44,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Characters cut in two by the edge of a passage go as well.
     """
-    hit, clean = without_repeats(docs)
-
-    @F.pandas_udf("string")
-    def decoded(kept):
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    hit = hit.withColumn("text", decoded("_cut.kept")).where("text <> ''")
+    hit, clean = without_repeats(docs, as_text=True)
+    hit = hit.withColumn("text", F.col("_cut.kept")).where("text <> ''")
     return hit.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns).unionByName(clean)
 
 

@@ -123,8 +123,15 @@ def pack_sequences(
 
 
 def pack_whole(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """Batches over all of ``documents`` (doc_id, text), with the byte-level BPE ``ids`` of each sequence."""
-    return pack_sequences(stored(sequences(documents, tokenizer_path("byte_bpe_50k.tiktoken", folder)), "sequences"))
+    """Batches over all of ``documents`` (doc_id, text), with the byte-level BPE ``ids`` of each sequence.
+
+    Only the lengths are sorted into batches. The ids stay where they are stored and get their
+    places by a hash join, as sorting them too would fill the executors' memory.
+    """
+    whole = sequences(documents, tokenizer_path("byte_bpe_50k.tiktoken", folder))
+    whole = stored(whole.withColumn("row", F.monotonically_increasing_id()), "sequences")
+    places = pack_sequences(whole.drop("ids"))
+    return whole.select("row", "ids").join(places.hint("shuffle_hash"), "row").select(*[c for c in places.columns if c != "row"], "ids")
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
