@@ -24,12 +24,15 @@ from labormart.plans import pipeline
 from labormart.sources import jdbc
 from labormart.sources.csv_files import (
     CORRUPT_COLUMN,
+    FILE_COLUMNS,
     cast_posting_columns,
+    delivered_files,
     read_delivered_csv,
     with_field_count,
 )
 from labormart.sources.snapshots import (
     PARTITION_COLUMNS,
+    partition_path,
     read_snapshots,
     stamp_run_date,
     write_dated_snapshot,
@@ -43,6 +46,7 @@ BRONZE_POSTINGS = "offres_emploi"
 BRONZE_STATS = "chomage_dares"
 SILVER_ENRICHED = "offres_jointes"
 SILVER_RANKED = "offres_agregees"
+SILVER_PREVIEW = "offres_en_tete"
 MART_TOP_JOBS = "datamart_top_metiers"
 MART_SUPPLY_DEMAND = "datamart_chomage_vs_offres"
 MART_CONTRACT_PROFILE = "datamart_profils_demandes"
@@ -71,7 +75,7 @@ def land_postings(spark: SparkSession, incoming_dir: str, bronze_root: str, run_
     Replaces the whole table; returns the number of data records landed.
     """
     records = read_delivered_csv(spark, incoming_dir)
-    columns = [c for c in records.columns if c not in ("file_name", CORRUPT_COLUMN, "file_modification_time")]
+    columns = [c for c in records.columns if c not in FILE_COLUMNS]
     typed = cast_posting_columns(records.select(*columns))
     landed = stamp_run_date(typed, run_date)
     n = _write_observed(landed, lambda d: write_whole_table(d, f"{bronze_root}/{BRONZE_POSTINGS}"), "postings")
@@ -114,32 +118,32 @@ def feeder_run(
 def quarantine_malformed_records(spark: SparkSession, incoming_dir: str, out_root: str) -> DataFrame:
     """Split delivered records by field count and report per-file shape counts.
 
-    Records whose field count equals the header's go to ``out_root/good``;
+    Records with as many fields as their own file's header go to ``out_root/good``;
     the others go to ``out_root/quarantine`` with their parsed fields, their
-    raw text and their field count. The files are parsed once per output; the
-    per-file counts ``(file_name, n_records, n_short, n_long)`` are then read
-    from the two written tables.
+    raw text, their field count and the header's. The files are parsed once per
+    output; the counts ``(file_name, n_records, n_short, n_long)`` are then read
+    from the two written tables. A file without records has a row of zeros.
     """
-    records = read_delivered_csv(spark, incoming_dir)
-    data_cols = [c for c in records.columns if c not in ("file_name", CORRUPT_COLUMN, "file_modification_time")]
-    width = len(data_cols)
-    counted = with_field_count(records, width)
-    good = counted.where(F.col("n_fields") == width).select("file_name", *data_cols)
-    bad = counted.where(F.col("n_fields") != width).select(
-        "file_name", *data_cols, "n_fields", F.col(CORRUPT_COLUMN).alias("raw_record")
+    counted = with_field_count(read_delivered_csv(spark, incoming_dir))
+    data_cols = [c for c in counted.columns if c not in (*FILE_COLUMNS, "n_fields")]
+    good = counted.where(F.col("n_fields") == F.col("header_fields")).select("file_name", *data_cols)
+    bad = counted.where(F.col("n_fields") != F.col("header_fields")).select(
+        "file_name", *data_cols, "n_fields", "header_fields", F.col(CORRUPT_COLUMN).alias("raw_record")
     )
     good.write.mode("overwrite").parquet(f"{out_root}/good")
     bad.write.mode("overwrite").parquet(f"{out_root}/quarantine")
+    surplus = (F.col("n_fields") - F.col("header_fields")).alias("surplus")
     shapes = (
         spark.read.parquet(f"{out_root}/good")
-        .select("file_name", F.lit(width).alias("n_fields"))
-        .unionByName(spark.read.parquet(f"{out_root}/quarantine").select("file_name", "n_fields"))
+        .select("file_name", F.lit(0).alias("surplus"))
+        .unionByName(spark.read.parquet(f"{out_root}/quarantine").select("file_name", surplus))
     )
-    return shapes.groupBy("file_name").agg(
+    counts = shapes.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("n_fields") < width).alias("n_short"),
-        F.count_if(F.col("n_fields") > width).alias("n_long"),
+        F.count_if(F.col("surplus") < 0).alias("n_short"),
+        F.count_if(F.col("surplus") > 0).alias("n_long"),
     )
+    return delivered_files(spark, incoming_dir).join(counts, "file_name", "left").fillna(0)
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, table: str, snapshot: str = "latest") -> DataFrame:
@@ -155,6 +159,7 @@ def processor_run(
 ) -> DataFrame:
     """Validate, join, count and rank; write the run date's two Silver snapshots.
 
+    The groups ranked 1 to 5 in each country are stored beside them as a preview.
     Returns ``(stage, n_rows)`` for raw and valid inputs, joined and ranked rows.
     Only the run date's snapshots are replaced; earlier dates stay.
     """
@@ -180,8 +185,8 @@ def processor_run(
             ranked, lambda d: write_dated_snapshot(d, f"{silver_root}/{SILVER_RANKED}", run_date), "ranked"
         )
         preview = analytics.top_per_group(read_snapshots(spark, f"{silver_root}/{SILVER_RANKED}", run_date), 5)
-        for row in preview.drop(*PARTITION_COLUMNS).take(20):
-            log.info("top groups: %s", row.asDict())
+        write_dated_snapshot(preview, f"{silver_root}/{SILVER_PREVIEW}", run_date)
+        log.info("leading groups of every country: %s", partition_path(f"{silver_root}/{SILVER_PREVIEW}", run_date))
     except Exception as exc:
         raise LayerError(f"refining failed for {run_date}: {exc}") from exc
     return _counts(

@@ -6,7 +6,10 @@ CRLF outside quotes. Files are parsed by Spark's CSV reader in multi-line mode,
 one file per task (a multi-line file cannot be split), so parallelism comes
 from the number of files.
 
-A record whose field count differs from the header's is kept by the reader in
+Each file is read with its own line ending, as its header line shows it, so a
+line break inside a quoted field stays as it was delivered.
+
+A record whose field count differs from its file's header is kept by the reader in
 permissive mode (missing trailing fields are NULL, extra fields dropped) and
 its raw text is kept in a corrupt-record column; field counts are computed only
 for those records, from their raw text.
@@ -19,11 +22,13 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
+# What reading adds to a file's own columns.
+FILE_COLUMNS = ("file_name", CORRUPT_COLUMN, "file_modification_time", "header_fields")
 
 # Characters deleted from header names after spaces become '_': CR, LF and ; { } ( ) =
 HEADER_DELETED_CHARS = "\r\n;{}()="
@@ -66,28 +71,32 @@ def check_no_collision(names: Sequence[str]) -> None:
         seen[key] = name
 
 
-def _csv_reader(spark: SparkSession):
+def _all_files(reader: DataFrameReader) -> DataFrameReader:
+    return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+
+
+def _csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     return (
-        spark.read.option("header", True)
+        _all_files(spark.read)
+        .option("header", True)
         .option("multiLine", True)
+        .option("lineSep", line_end)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
     )
 
 
-def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Each ``*.csv`` file under ``folder`` with its raw header names.
+def file_headers(spark: SparkSession, folder: str) -> dict[str, tuple[list[str], str]]:
+    """Each ``*.csv`` file under ``folder`` with its raw header names and its line ending.
 
     The header is the first line of the file's first block, split on commas
     (header names hold no quotes or commas). One row per file reaches the
     driver, like a file listing.
     """
     lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        _all_files(spark.read)
+        .option("lineSep", "\n")  # keeps the CR that tells a CRLF file
         .text(folder)
         .where(F.col("_metadata.file_block_start") == 0)
         .select(
@@ -97,7 +106,8 @@ def file_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
         )
     )
     first = lines.groupBy("path").agg(F.min_by("value", "_line").alias("header")).collect()
-    return {unquote(r["path"]): r["header"].rstrip("\r").split(",") for r in first}
+    ends = {True: "\r\n", False: "\n"}
+    return {unquote(r["path"]): (r["header"].removesuffix("\r").split(","), ends[r["header"].endswith("\r")]) for r in first}
 
 
 def qualified(path: str) -> str:
@@ -119,32 +129,41 @@ def relative_file_name(base: str) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
+def _parent(folder: str) -> str:
+    return os.path.dirname(folder.rstrip("/"))
+
+
+def delivered_files(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
+    """The ``file_name`` of every ``*.csv`` file under ``folder``, with records or without. No content is read."""
+    files = _all_files(spark.read.format("binaryFile")).load(folder)
+    return files.select(relative_file_name(relative_to or _parent(folder)).alias("file_name"))
+
+
 def read_delivered_csv(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
     """Every ``*.csv`` record under ``folder`` as strings, with cleaned column names.
 
-    Each file is read under its own header: files are grouped by their cleaned
-    header names and each group is parsed with those names, so a delivery with
-    another column order is still labelled correctly; groups are unioned by
-    name. Adds ``file_name`` (the file's path relative to ``relative_to``, by
-    default the parent of ``folder``), ``file_modification_time`` and the raw
-    text of malformed records in ``_corrupt_record``. Raises ``ValueError``
-    when two cleaned names of one file are equal ignoring case.
+    Each file is read under its own header and line ending: files are grouped by
+    both and each group is parsed on its own, so a delivery with another column
+    order is still labelled correctly; groups are unioned by name. Adds
+    ``file_name`` (the file's path relative to ``relative_to``, by default the
+    parent of ``folder``), ``file_modification_time``, the raw text of malformed
+    records in ``_corrupt_record`` and ``header_fields``, the number of names in
+    the file's header. Raises ``ValueError`` when two cleaned names of one file
+    are equal ignoring case.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, raw in sorted(file_headers(spark, folder).items()):
+    groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
+    for path, (raw, line_end) in sorted(file_headers(spark, folder).items()):
         names = tuple(clean_header_name(n) for n in raw)
         check_no_collision(names)
-        groups.setdefault(names, []).append(path)
+        groups.setdefault((names, line_end), []).append(path)
     if not groups:
         raise ValueError(f"no CSV files under {folder}")
-    base = relative_to or os.path.dirname(folder.rstrip("/"))
+    base = relative_to or _parent(folder)
     parts = []
-    for names, paths in groups.items():
-        schema = T.StructType(
-            [T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-        )
+    for (names, line_end), paths in groups.items():
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in (*names, CORRUPT_COLUMN)])
         raw = (
-            _csv_reader(spark)
+            _csv_reader(spark, line_end)
             .schema(schema)
             .option("enforceSchema", True)
             .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
@@ -156,6 +175,7 @@ def read_delivered_csv(spark: SparkSession, folder: str, relative_to: str | None
                 *names,
                 F.col(CORRUPT_COLUMN),
                 F.col("_metadata.file_modification_time").alias("file_modification_time"),
+                F.lit(len(names)).alias("header_fields"),
             )
         )
     out = parts[0]
@@ -170,11 +190,11 @@ def field_count(raw_record: Column) -> Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
 
 
-def with_field_count(records: DataFrame, n_columns: int) -> DataFrame:
-    """Add ``n_fields``: the header width for well-formed records, else counted from raw text."""
+def with_field_count(records: DataFrame) -> DataFrame:
+    """Add ``n_fields``: the width of the file's header for well-formed records, else counted from raw text."""
     raw = F.regexp_replace(F.col(CORRUPT_COLUMN), r"[\r\n]+$", "")
     return records.withColumn(
-        "n_fields", F.when(F.col(CORRUPT_COLUMN).isNull(), F.lit(n_columns)).otherwise(field_count(raw))
+        "n_fields", F.when(F.col(CORRUPT_COLUMN).isNull(), F.col("header_fields")).otherwise(field_count(raw))
     )
 
 

@@ -22,18 +22,18 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labormart.sources.folders import children
+
 PARTITION_COLUMNS = ("year", "month", "day")
 
 # Largest number of rows per written file, so no single file grows with a hot day.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-_PARTITION_RE = re.compile(r"/year=(\d+)/month=(\d+)/day=(\d+)/")
-
 
 def as_date(run_date: dt.date | str) -> dt.date:
     """A run date given as a date or as ``yyyy-MM-dd`` text."""
@@ -118,33 +118,39 @@ def land_by_day(df: DataFrame, root: str, date_col: str, days: Iterable[dt.date]
                 write_dated_snapshot(empty, root, day)
 
 
+def _folders(spark: SparkSession, folder: str, name: str, newest_first: bool = False) -> list[tuple[str, int]]:
+    """The ``name=<number>`` folders in ``folder`` with their numbers, in order."""
+    found = [(f"{folder}/{child}", int(child.split("=")[1])) for child in children(spark, folder) if re.fullmatch(rf"{name}=\d+", child)]
+    return sorted(found, key=lambda pair: pair[1], reverse=newest_first)
+
+
+def _dated_folders(spark: SparkSession, root: str, newest_first: bool = False) -> Iterator[tuple[dt.date, str]]:
+    """Dates with a snapshot under ``root`` and their folders. Later folders are listed only when asked for."""
+    for in_year, year in _folders(spark, root.rstrip("/"), "year", newest_first):
+        for in_month, month in _folders(spark, in_year, "month", newest_first):
+            for folder, day in _folders(spark, in_month, "day", newest_first):
+                if children(spark, folder):  # a stopped write leaves a folder without visible files
+                    yield dt.date(year, month, day), folder
+
+
 def snapshot_dates(spark: SparkSession, root: str) -> list[dt.date]:
-    """Dates with a snapshot under ``root``, from the file listing (no data read)."""
-    files = spark.read.parquet(root).inputFiles()
-    dates = set()
-    for f in files:
-        m = _PARTITION_RE.search(f)
-        if m:
-            dates.add(dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3))))
-    return sorted(dates)
+    """Dates with a snapshot under ``root``, from the folder tree."""
+    return [date for date, _ in _dated_folders(spark, root)]
 
 
 def read_snapshots(spark: SparkSession, root: str, snapshot: str | dt.date = "latest") -> DataFrame:
     """Read snapshots under ``root``: ``'latest'`` (default), ``'all'`` or one date.
 
-    The latest date is chosen by the whole date, and the read is restricted to
-    it with a partition filter, so only its files are scanned.
+    The latest date is the first found going down from the newest year, and only its own
+    folder is given to Spark, so the files of other dates are not even listed. A date
+    without a snapshot has no rows.
     """
-    df = spark.read.parquet(root)
     if snapshot == "all":
-        return df
+        return spark.read.parquet(root)
     if snapshot == "latest":
-        dates = snapshot_dates(spark, root)
-        if not dates:
-            return df.limit(0)
-        chosen = dates[-1]
+        folder = next((folder for _, folder in _dated_folders(spark, root, newest_first=True)), None)
     else:
-        chosen = as_date(snapshot)
-    return df.where(
-        (F.col("year") == chosen.year) & (F.col("month") == chosen.month) & (F.col("day") == chosen.day)
-    )
+        folder = partition_path(root, snapshot)
+    if not folder or not children(spark, folder):
+        return spark.read.parquet(root).limit(0)
+    return spark.read.option("basePath", root).parquet(folder)

@@ -13,8 +13,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from labormart.plans import layers
 from labormart.sources import csv_files, snapshots
-from tests.compare import plan_text
 
 
 def _tmp() -> str:
@@ -52,11 +52,33 @@ def test_multiline_csv_and_shapes(spark):
         ("incoming/feed/2024-01-01/a.csv", "6", "7", "8"),
         ("incoming/feed/2024-01-02/b.csv", "20", None, "22"),
     ]
-    counted = csv_files.with_field_count(records, 3).cache()
+    counted = csv_files.with_field_count(records).cache()
     fields = sorted((r.x, r.n_fields) for r in counted.collect())
     assert fields == [("1", 3), ("20", 3), ("4", 2), ("6", 4)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_as_delivered(spark, end):
+    root = _tmp()
+    quoted = ["a\r\nb", "a\nb", "a\n\r\n", 'say ""x""\r\n']
+    body = end.join(["x,y", *(f'{i},"{text}"' for i, text in enumerate(quoted)), "8,plain", '"9\r\n",""', "10"]) + end
+    _write(f"{root}/incoming/own.csv", body)
+    _write(f"{root}/incoming/other.csv", 'x,y\r\n20,"c\r\nd"\r\n' if end == "\n" else 'x,y\n20,"c\r\nd"\n')
+    found = {r.x: r.y for r in csv_files.read_delivered_csv(spark, f"{root}/incoming").collect()}
+    expected = {str(i): text.replace('""', '"') for i, text in enumerate(quoted)}
+    assert found == expected | {"8": "plain", "9\r\n": None, "10": None, "20": "c\r\nd"}
+
+
+def test_shapes_follow_each_files_own_header(spark):
+    root = _tmp()
+    _write(f"{root}/incoming/two.csv", "x,y\n1,2\n1,2,3\n1\n")
+    _write(f"{root}/incoming/three.csv", "x,y,z\r\n1,2\r\n1,2,3\r\n")
+    _write(f"{root}/incoming/header.csv", "x,y\r\n")
+    counts = layers.quarantine_malformed_records(spark, f"{root}/incoming", f"{root}/out")
+    found = {tuple(r) for r in counts.collect()}
+    assert found == {("incoming/two.csv", 3, 1, 1), ("incoming/three.csv", 2, 1, 0), ("incoming/header.csv", 0, 0, 0)}
+
+
 def test_header_fields_from_bodies(spark):
     bodies = spark.createDataFrame([("f.csv", " Job Id,Salary Range ,Pay (k=1)\r\n1,2,3\r\n")], "file_name string, body string")
     rows = [(r.position, r.raw_name, r.clean_name) for r in csv_files.header_fields(bodies).collect()]
@@ -110,8 +132,12 @@ def test_latest_snapshot_reads_only_its_partition(spark):
     root = _tmp() + "/t"
     snapshots.write_dated_snapshot(_day_rows(spark, "old", 2), root, "2023-12-31")
     snapshots.write_dated_snapshot(_day_rows(spark, "new", 2), root, "2024-01-01")
-    plan = plan_text(snapshots.read_snapshots(spark, root))
-    assert "PartitionFilters: [isnotnull(year" in plan and "(day#" in plan
+    os.makedirs(f"{root}/year=2024/month=02/day=03/_temporary")  # a stopped write
+    latest = snapshots.read_snapshots(spark, root)
+    assert {tuple(r) for r in latest.collect()} == {(0, "new", 2024, 1, 1), (1, "new", 2024, 1, 1)}
+    assert latest.inputFiles() and all("/year=2024/month=01/day=01/" in file for file in latest.inputFiles())
+    assert snapshots.read_snapshots(spark, root, "2024-02-03").count() == 0
+    assert snapshots.snapshot_dates(spark, root) == [dt.date(2023, 12, 31), dt.date(2024, 1, 1)]
 
 
 def test_files_with_another_column_order_are_labelled_by_their_own_header(spark):
