@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, parse_lenient_date, to_double_strict
-from labormart.operators import analytics, approx, enrich, quality, serving, upsert
-from labormart.plans import insights, layers, monitoring, pipeline
+from labormart.operators import analytics, approx, enrich, history, quality, serving, upsert
+from labormart.plans import demand, insights, layers, monitoring, pipeline
 from labormart.session import new_run_dir
 from labormart.sources.csv_files import header_collisions, header_fields
 from labormart.sources.snapshots import land_by_day, read_snapshots, stamp_run_date, write_whole_table
@@ -279,19 +279,29 @@ def quarantine_invalid_postings(spark: SparkSession, tables_dir: str, out_root:
     return spark.read.parquet(f"{root}/quarantined_postings")
 
 
-def current_postings_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Current postings keyed by ``Job_Id``, the latest delivery winning.
+def _postings_history(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Build the stored history of postings: the backlog in one merge, then the newest delivery day like a daily run.
 
-    Rows without a ``Job_Id`` are set aside in their own table. The merge rule
-    is order-independent and idempotent, so the whole history is merged in one
-    pass; :func:`labormart.operators.upsert.merge_latest` applies the same rule
-    one delivery at a time.
+    Rows without a ``Job_Id`` are set aside in their own table.
     """
-    root = out_root or new_run_dir(spark, "current-postings")
     keyed, no_key = upsert.split_null_keys(read_postings(spark, tables_dir), "Job_Id")
     no_key.write.mode("overwrite").parquet(f"{root}/postings_without_id")
-    upsert.latest_per_key(keyed, "Job_Id", "batch_day").write.mode("overwrite").parquet(f"{root}/current_postings")
-    return spark.read.parquet(f"{root}/current_postings")
+    newest = keyed.agg(F.max("batch_day")).first()[0]
+    for part in (F.col("batch_day") < F.lit(newest), F.col("batch_day") == F.lit(newest)):
+        history.merge_deliveries(keyed.where(part), f"{root}/postings_history", "Job_Id", "batch_day")
+    return f"{root}/postings_history"
+
+
+def current_postings_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Current postings keyed by ``Job_Id``, the latest delivery winning: the open rows of the stored history."""
+    folder = _postings_history(spark, tables_dir, out_root or new_run_dir(spark, "current-postings"))
+    return history.read_current(spark, folder, "Job_Id", "batch_day")
+
+
+def posting_change_history(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every content that a posting was delivered with, and from when until when."""
+    folder = _postings_history(spark, tables_dir, out_root or new_run_dir(spark, "postings-history"))
+    return history.read_history(spark, folder, "Job_Id")
 
 
 def bronze_overwrite_snapshot(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -387,3 +397,28 @@ def title_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supply_demand_latest_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid postings per key against the latest adjusted all-ages job-seeker count."""
     return insights.supply_demand_latest_quarter(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
+
+
+def skill_demand_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that each title asks for, and how much they set it apart from the market."""
+    return demand.skill_demand_by_title(read_postings(spark, tables_dir))
+
+
+def title_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's share of the postings from month to month."""
+    return demand.title_demand_trend(read_postings(spark, tables_dir))
+
+
+def salary_band_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median lower and upper salary bounds per title and country."""
+    return demand.salary_band_by_title(read_postings(spark, tables_dir))
+
+
+def top_sectors_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business sectors that recruit most in each country."""
+    return demand.top_sectors_by_country(read_postings(spark, tables_dir))
+
+
+def stats_period_matched_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid postings with the job-seeker count of their own country and quarter."""
+    return demand.stats_period_matched(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
