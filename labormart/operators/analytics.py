@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import round_half_up, smoothed_ratio
 from labormart.operators.enrich import attach_key_stats, postings_by_key, stats_by_key
-from labormart.operators.joins import join_small
 
 GROUP_KEYS = ("Job_Title", "Country", "Work_Type")
 
@@ -168,7 +167,7 @@ def supply_demand_from_counts(posting_counts: DataFrame, key_stats: DataFrame, f
     without postings do not appear.
     """
     stats = key_stats.where(F.col("k_num") > 0)
-    joined = join_small(posting_counts, stats, "join_key", "inner")
+    joined = posting_counts.join(stats, "join_key")
     total = F.col("n_postings") * F.col("k_num") if fan_out else F.col("n_postings")
     agg = joined.select(
         F.col("join_key").alias("country"),

@@ -11,8 +11,8 @@ Two forms of the same join:
   joined rows whose mean value is the key's mean. The ranked groups and the
   marts use this form, so the fan-out is never materialised for them.
 
-The statistics side is a fixed dimension table; it is broadcast only after a
-bounded row count proves it small (see :mod:`labormart.operators.joins`).
+The joins carry no hints: Spark broadcasts the statistics while their measured size
+allows it, and beyond that adaptive execution splits the countries that hold most postings.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, to_double_strict
-from labormart.operators.joins import join_small
 
 
 def stats_values(valid_stats: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def enrich_postings(valid_postings: DataFrame, valid_stats: DataFrame) -> DataFr
     row with NULL statistics; statistics matching no posting vanish.
     """
     left = valid_postings.withColumn("join_country", normalize_key("Country"))
-    joined = join_small(left, stats_values(valid_stats), "join_country", "left")
+    joined = left.join(stats_values(valid_stats), "join_country", "left")
     posting_cols = [c for c in valid_postings.columns]
     return joined.select("join_country", *posting_cols, "nb_demandeurs", "date_periode", "tranche_age")
 
@@ -75,7 +74,7 @@ def join_fanout_audit(valid_postings: DataFrame, valid_stats: DataFrame) -> Data
     the enriched table, computed without building it.
     """
     stats = stats_by_key(valid_stats).select("join_key", "k", "k_num")
-    out = join_small(postings_by_key(valid_postings), stats, "join_key", "left")
+    out = postings_by_key(valid_postings).join(stats, "join_key", "left")
     k = F.coalesce(F.col("k"), F.lit(0)).cast("long")
     return out.select(
         "join_key",
@@ -93,7 +92,7 @@ def attach_key_stats(groups: DataFrame, valid_stats: DataFrame, country_col: str
     statistics get ``k = k_num = 0`` and a NULL mean.
     """
     keyed = groups.withColumn("join_key", normalize_key(country_col))
-    joined = join_small(keyed, stats_by_key(valid_stats), "join_key", "left")
+    joined = keyed.join(stats_by_key(valid_stats), "join_key", "left")
     return joined.withColumn("k", F.coalesce(F.col("k"), F.lit(0)).cast("long")).withColumn(
         "k_num", F.coalesce(F.col("k_num"), F.lit(0)).cast("long")
     )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, round_half_up, to_double_strict
 from labormart.operators.enrich import postings_by_key
-from labormart.operators.joins import join_small
 from labormart.plans import pipeline
 from labormart.plans.oracle_sql import VALID_POSTINGS_CTE, VALID_STATS_CTE, with_ctes
 
@@ -83,7 +82,7 @@ def latest_quarter_stats(stats: DataFrame) -> DataFrame:
 
 def supply_demand_latest_quarter(postings: DataFrame, stats: DataFrame) -> DataFrame:
     """Per key with statistics: valid postings (each once), latest job seekers, ratio."""
-    joined = join_small(postings_by_key(pipeline.valid_postings(postings)), latest_quarter_stats(stats), "join_key", "inner")
+    joined = postings_by_key(pipeline.valid_postings(postings)).join(latest_quarter_stats(stats), "join_key")
     seekers = round_half_up("demandeurs", 2)
     per_thousand = F.try_divide(F.lit(1000.0) * F.col("n_postings"), seekers)
     return joined.select(

@@ -137,7 +137,8 @@ def serve_top_jobs_country(
 ) -> DataFrame:
     """One page of the top-jobs mart for one country matched exactly."""
     serving.check_page_args(page, page_size)
-    mart = serving.filter_optional(mart_top_jobs(spark, tables_dir), "country", country)
+    postings = serving.filter_optional(read_postings(spark, tables_dir), "Country", country)  # ranks are per country
+    mart = pipeline.top_jobs(pipeline.ranked(postings, read_stats(spark, tables_dir)))
     return serving.page_of(mart, serving.TOP_JOBS_ORDER, page, page_size)
 
 
@@ -146,7 +147,8 @@ def serve_top_jobs_country_loose(
 ) -> DataFrame:
     """One page of the top-jobs mart for one country matched ignoring case and accents."""
     serving.check_page_args(page, page_size)
-    mart = serving.filter_loose(mart_top_jobs(spark, tables_dir), "country", country)
+    postings = serving.filter_loose(read_postings(spark, tables_dir), "Country", country)
+    mart = pipeline.top_jobs(pipeline.ranked(postings, read_stats(spark, tables_dir)))
     return serving.page_of(mart, serving.TOP_JOBS_ORDER, page, page_size)
 
 

@@ -20,6 +20,7 @@ from labormart.functions.expressions import (
 )
 from labormart.operators import analytics, enrich, quality, serving, upsert
 from labormart.plans import pipeline
+from tests.compare import plan_text
 
 POSTING_COLS = "Salary_Range string, Job_Posting_Date string, Country string, Work_Type string, Job_Title string"
 STATS_COLS = "champ string, categorie string, sexe string, nb_demandeurs string, date_periode string, tranche_age string"
@@ -235,26 +236,20 @@ def test_results_do_not_depend_on_partitioning(postings, stats):
     assert base == spread
 
 
-def test_salted_shuffle_join_equals_broadcast_join(spark):
-    from labormart.operators import joins
-
-    # One key holds most rows, as one country may in practice.
-    large = spark.createDataFrame([("HOT" if i % 4 else f"K{i % 7}", i) for i in range(400)], "k string, v int")
-    small = spark.createDataFrame([("HOT", 1), ("HOT", 2), ("K1", 3), ("K9", 4)], "k string, w int")
-    broadcast = joins.join_small(large, small, "k", "left")
-    salted = joins.join_small(large, small, "k", "left", max_rows=0, salt_buckets=8, hot_share=0.1)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, salted.select(*broadcast.columns).collect()))
-    inner = joins.join_small(large, small, "k", "inner", max_rows=0, salt_buckets=8, hot_share=0.1)
-    assert inner.count() == large.where("k = 'HOT'").count() * 2 + large.where("k = 'K1'").count()
-
-
-def test_salted_left_join_keeps_null_keys(spark):
-    from labormart.operators import joins
-
-    # Made-up rows: a hot key, a NULL key and a key with no match.
-    large = spark.createDataFrame([("HOT", i) for i in range(50)] + [(None, 99), ("COLD", 7)], "k string, v int")
-    small = spark.createDataFrame([("HOT", 1), ("HOT", 2)], "k string, w int")
-    salted = joins.join_small(large, small, "k", "left", max_rows=0, salt_buckets=4, hot_share=0.1)
-    rows = sorted(((r.k or ""), r.v, r.w if r.w is not None else -1) for r in salted.collect())
-    assert len(rows) == 50 * 2 + 2
-    assert ("", 99, -1) in rows and ("COLD", 7, -1) in rows
+def test_a_hot_country_joins_alike_without_broadcasts(spark, postings, stats, request):
+    """One country holds most rows, others have no statistics; the join then shuffles and splits the hot key."""
+    hot = postings.unionByName(postings.where("Country = 'France'").crossJoin(spark.range(300)).drop("id"))
+    broadcast = sorted(map(str, pipeline.enriched(hot, stats).collect()))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda key=key: spark.conf.unset(key))
+    joined = pipeline.enriched(hot, stats)
+    assert sorted(map(str, joined.collect())) == broadcast and len(broadcast) > 300
+    assert "SortMergeJoin" in plan_text(joined).split("== Initial Plan ==")[0]

@@ -42,7 +42,7 @@ def test_small_sides_are_broadcast(spark, sf001):
     # The executed (adaptive) plan: every small side ends up broadcast.
     for job in (q.silver_enriched, q.silver_ranked, q.mart_supply_demand, q.title_share_by_country):
         df = job(spark, sf001)
-        df.write.format("noop").mode("overwrite").save()
+        df.collect()
         final = plan_text(df).split("== Initial Plan ==")[0]
         assert "BroadcastHashJoin" in final, job.__name__
         assert "SortMergeJoin" not in final, job.__name__
