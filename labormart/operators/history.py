@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.session import new_run_dir
@@ -25,7 +25,7 @@ PERIOD = "period"
 OPEN = "open"
 
 
-def _period() -> F.Column:
+def _period() -> Column:
     return F.coalesce(F.date_format("valid_to", "'closed-'yyyy-MM"), F.lit(OPEN))
 
 
@@ -73,10 +73,11 @@ def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) ->
     marks = stored.select(PERIOD).distinct()
     table = rows.join(keys, key, "left_anti").unionByName(changed).unionByName(marks, allowMissingColumns=True)
     merged = new_run_dir(spark, "merged-history")
-    table.write.partitionBy(PERIOD).parquet(merged)
+    table.write.parquet(merged)
     merged = spark.read.schema(table.schema).parquet(merged)
-    for part in (F.col(PERIOD) != OPEN, F.col(PERIOD) == OPEN):
-        merged.where(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(folder)
+    # Few rows end in each month: rebalancing gives a month one file instead of one from every task.
+    for part in (merged.where(F.col(PERIOD) != OPEN).hint("rebalance", PERIOD), merged.where(F.col(PERIOD) == OPEN)):
+        part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(folder)
 
 
 def read_history(spark: SparkSession, folder: str, key: str) -> DataFrame:
