@@ -60,6 +60,16 @@ def maybe_among(df: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, Dat
     return marked.where(found).select(*df.columns), marked.where(~found).select(*df.columns)
 
 
+def drawn_by_hash(df: DataFrame, keys: list[str], about: int) -> DataFrame:
+    """About ``about`` rows of ``df``, or all if there are fewer: those whose ``keys`` have a low hash.
+
+    The threshold comes from a count, so no row is moved or sorted to choose.
+    """
+    places = 1 << 30
+    least = places * about // max(about, df.count())
+    return df.where(F.pmod(F.xxhash64(*keys), F.lit(places)) < least)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): rows (id, component).
 

@@ -83,7 +83,8 @@ def train_profiles(
             yield pa.RecordBatch.from_pandas(merged, preserve_index=False)
 
     grams = (
-        labelled.join(totals, "lang")
+        # One row for each language, as in the profiles. Texts that aren't drawn stay where they are.
+        labelled.join(F.broadcast(totals), "lang")
         .where(drawn)
         .select("text", "lang")
         .mapInArrow(count, "lang string, gram long, n long")

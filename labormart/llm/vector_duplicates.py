@@ -181,20 +181,34 @@ def linked(graph: Graph, queries: np.ndarray, least: float, own: np.ndarray | No
     return [np.flatnonzero(graph.data @ query >= least) for query in queries]
 
 
-def forest(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, int]:
-    """Smallest id that each id reaches through ``pairs`` (one id, its linked ids)."""
-    root: dict[int, int] = {}
+def links_between(one: Graph, other: Graph | None, least: float) -> np.ndarray:
+    """Which vectors of two shards, or of ``one`` shard alone, are linked, as a matrix.
 
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    for one, others in pairs:
-        for other in others.tolist():
-            a, b = find(one), find(other)
-            root[max(a, b)] = min(a, b)
-    return {x: find(x) for x in list(root)}
+    Each side queries the other's graph, and a link found from either side counts for both.
+    """
+    target = other or one
+    found = np.zeros((len(one.data), len(target.data)), bool)
+    for start in range(0, len(one.data), QUERY_ROWS):
+        queries = one.data[start : start + QUERY_ROWS]
+        own = None if other else np.arange(start, start + len(queries))
+        for i, near in enumerate(linked(target, queries, least, own), start):
+            found[i, near] = True
+    if other is None:
+        return found | found.T
+    for start in range(0, len(other.data), QUERY_ROWS):
+        for i, near in enumerate(linked(one, other.data[start : start + QUERY_ROWS], least), start):
+            found[near, i] = True
+    return found
+
+
+def smallest_reached(ids: np.ndarray, targets: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For both sides of the links ``found`` between ``ids`` and ``targets``, the smallest id that each one reaches."""
+    reached = np.concatenate([ids, targets])
+    for i in np.flatnonzero(found.any(axis=1)):
+        joined = np.unique(np.append(reached[len(ids) :][found[i]], reached[i]))
+        if len(joined) > 1:
+            reached[np.isin(reached, joined)] = joined[0]
+    return reached[: len(ids)], reached[len(ids) :]
 
 
 def duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
@@ -220,29 +234,25 @@ def duplicate_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     graphs = stored(spread.mapInPandas(build, "label long, shard long, links array<binary>, entry long"), "vector-graphs")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def graph(data: np.ndarray, layers: list[bytes], entry: int) -> Graph:
+            return Graph(_unit(data), [np.frombuffer(layer, np.int32).reshape(len(data), -1) for layer in layers], entry)
+
         for unit in (row for batch in batches for row in batch.itertuples()):
-            ids, data = unblock(unit.ids, unit.data)
-            layers = [np.frombuffer(layer, np.int32).reshape(len(ids), -1) for layer in unit.links]
-            own, queries = unblock(unit.q_ids, unit.q_data)
-            part = slice(unit.part * QUERY_ROWS, (unit.part + 1) * QUERY_ROWS)
-            own, queries = own[part], _unit(queries[part])
-            nodes = np.arange(len(ids))[part] if unit.q_shard == unit.shard else None
-            found = [ids[near] for near in linked(Graph(_unit(data), layers, unit.entry), queries, least, nodes)]
-            found = [(one, near[near != one]) for one, near in zip(own.tolist(), found, strict=True)]
-            count = {one: len(near) for one, near in found}
-            roots = forest(ids, found)
-            yield pd.DataFrame(
-                {"vec_id": list(roots), "n_links": [count.get(i, 0) for i in roots], "reaches": list(roots.values())}
-            )
-
-    queries = shards.select(
-        "label",
-        F.col("shard").alias("q_shard"),
-        F.col("ids").alias("q_ids"),
-        F.col("data").alias("q_data"),
-        F.explode(F.expr(f"sequence(0L, (octet_length(ids) div 8 - 1) div {QUERY_ROWS})")).alias("part"),
-    )
-    units = queries.join(shards.join(graphs, ["label", "shard"]), "label").repartition("label", "q_shard", "shard", "part")
+            (ids, data), (targets, others) = unblock(unit.ids, unit.data), unblock(unit.o_ids, unit.o_data)
+            alone = unit.shard == unit.o_shard
+            found = links_between(graph(data, unit.links, unit.entry), None if alone else graph(others, unit.o_links, unit.o_entry), least)
+            if alone:
+                found &= ids[:, None] != ids
+            sides = [(ids, found.sum(axis=1)), (targets, found.sum(axis=0))]
+            for (own, n), reaches in list(zip(sides, smallest_reached(ids, targets, found), strict=True))[: 1 if alone else 2]:
+                # Rows that repeat an id join its component, but only the last one counts links.
+                n = np.where(np.append(own[1:] != own[:-1], True), n, 0)
+                table = pd.DataFrame({"vec_id": own, "n_links": n, "reaches": reaches})
+                yield table[(n > 0) | (reaches != own)]
+
+    built = shards.join(graphs, ["label", "shard"])
+    others = built.select("label", *[F.col(c).alias(f"o_{c}") for c in ("shard", "ids", "data", "links", "entry")])
+    units = built.join(others, "label").where("shard <= o_shard").repartition("label", "shard", "o_shard")
     found = stored(units.mapInPandas(search, "vec_id long, n_links long, reaches long"), "vector-links")
     joined = checkpointed(components(found.select(F.col("vec_id").alias("a"), F.col("reaches").alias("b"))))
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labormart.llm.common import stored
+from labormart.llm.common import drawn_by_hash, stored
 from labormart.llm.vectors import blocks, unblock, usable
 from labormart.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding").where(usable("embedding"))
     count = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
+    sample = drawn_by_hash(vectors, ["vec_id"], SAMPLE).select("embedding").toPandas()["embedding"]
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = np.stack(sample.to_numpy()).astype(float)

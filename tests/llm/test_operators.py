@@ -227,8 +227,20 @@ def test_licenses_are_found_in_other_wordings(spark, texts):
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
         "Copyright 2020 A. Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
         "Copyright 2020 A. All rights reserved. Redistribution and use in source and binary forms, with or without": "bsd",
+        "Text and photos: CC BY-ND 4.0": "cc-by-nd",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by",
+        "This program is made available under the Eclipse Public License v1.0": "epl",
+        "License: ISC": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Not licensed under the GPL, but released under the MIT license.": "mit",
     }
-    others = ["Das gilt mit einer Lizenz.", "The Apache helicopter landed.", "She studied physics at MIT.", "He lost his license to drive."]
+    others = [
+        "Not licensed under the GPL.",
+        "The parser isn't released under the GNU General Public License.",
+        "The Apache tribe license plates were blue.",
+        "An eclipse was seen by the public.",
+        "Das gilt mit einer Lizenz.", "The Apache helicopter landed.", "She studied physics at MIT.", "He lost his license to drive.",
+    ]
     lines = [*stated, *others]
     table = documents(spark, [*texts, *((2000 + i, line, "a") for i, line in enumerate(lines))])
     found = {r.doc_id: r.family for r in licenses.license_statements(table, licenses.train(documents(spark, texts))).collect()}
@@ -286,6 +298,17 @@ def test_links_are_found_where_the_graph_is_torn(hot):
     assert [i.tolist() for i in found] == [np.flatnonzero(data @ q >= 0.98).tolist() for q in queries]
 
 
+def test_links_found_from_one_side_count_for_both(monkeypatch):
+    data = np.eye(4)
+    one, other = (vector_duplicates.Graph.build(data) for _ in range(2))
+    # Only the second shard's queries find anything.
+    monkeypatch.setattr(vector_duplicates, "linked", lambda graph, queries, *_: [np.array([i] if graph is one else [], int) for i in range(len(queries))])
+    found = vector_duplicates.links_between(one, other, 0.98)
+    assert (found == np.eye(4, dtype=bool)).all()
+    reached = vector_duplicates.smallest_reached(np.array([5, 6, 7, 8]), np.array([1, 2, 3, 9]), found)
+    assert [r.tolist() for r in reached] == [[1, 2, 3, 8], [1, 2, 3, 8]]
+
+
 def test_nearest_neighbours_are_found(spark):
     rows, odd = vectors(spark)
     table = spark.createDataFrame([*rows, *odd[:4]], "vec_id long, embedding array<float>, label int")
