@@ -70,6 +70,11 @@ def parse_lenient_date_typed(c: str, data_type: str) -> Column:
     return parse_lenient_date(c)
 
 
+def quarter_name(c: Column | str) -> Column:
+    """The calendar quarter of a date, as the statistics name it: ``2024-T2``."""
+    return F.concat(F.date_format(_col(c), "yyyy"), F.lit("-T"), F.quarter(_col(c)).cast("string"))
+
+
 def to_double_strict(c: Column | str) -> Column:
     """Text to double when, without outer ASCII spaces, it is a plain number.
 
@@ -103,3 +108,9 @@ def loose_equals(c: Column | str, value: str) -> Column:
     still count, so ``' France'`` does not match ``'france'``.
     """
     return F.collate(_col(c).cast("string"), "UNICODE_CI_AI") == F.lit(value)
+
+
+def string_member(parsed: Column | str, name: str) -> Column:
+    """A member of a parsed JSON object as it is when it is a string; else NULL."""
+    member = F.try_variant_get(_col(parsed), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labormart.functions.expressions import normalize_key
+from labormart.functions.expressions import is_non_blank, normalize_key, quarter_name, string_member
 from labormart.operators.enrich import stats_values
 from labormart.operators.reuse import checkpointed
 from labormart.plans.oracle_sql import VALID_POSTINGS_CTE, VALID_STATS_CTE, with_ctes
@@ -88,9 +88,8 @@ def salary_band_by_title(postings: DataFrame) -> DataFrame:
 
 def text_member(json: str, name: str) -> Column:
     """A member of a JSON object as it is, when it is a string and not blank; else NULL."""
-    member = F.try_variant_get(F.try_parse_json(json), f"$.{name}", "variant")
-    text = F.try_variant_get(member, "$", "string")
-    return F.when((F.schema_of_variant(member) == "STRING") & (F.trim(text) != ""), text)
+    text = string_member(F.try_parse_json(json), name)
+    return F.when(is_non_blank(text), text)
 
 
 def top_sectors_by_country(postings: DataFrame) -> DataFrame:
@@ -116,9 +115,7 @@ def stats_period_matched(postings: DataFrame, stats: DataFrame) -> DataFrame:
     own = valid_postings(postings)
     values = stats_values(valid_stats(stats)).where(F.col("tranche_age") == "Total")
     values = values.groupBy("join_country", "date_periode", "tranche_age").agg(F.avg("nb_demandeurs").alias("nb_demandeurs"))
-    posted = F.col("Job_Posting_Date")
-    quarter = F.concat(F.date_format(posted, "yyyy"), F.lit("-T"), F.quarter(posted).cast("string"))
-    keyed = own.withColumns({"join_country": normalize_key("Country"), "_quarter": quarter})
+    keyed = own.withColumns({"join_country": normalize_key("Country"), "_quarter": quarter_name("Job_Posting_Date")})
     joined = keyed.join(values.withColumnRenamed("join_country", "_place"), (F.col("join_country") == F.col("_place")) & (F.col("_quarter") == F.col("date_periode")), "left")
     return joined.select("join_country", *own.columns, "nb_demandeurs", "date_periode", "tranche_age")
 

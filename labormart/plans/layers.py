@@ -232,13 +232,13 @@ class JdbcMartStore:
 
 @dataclass
 class ParquetMartStore:
-    """Marts as Parquet tables under one folder, each replaced whole by one writer task."""
+    """Marts as Parquet tables under one folder, each replaced whole."""
 
     spark: SparkSession
     root: str
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{name}")
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}")
 
     def count(self, name: str) -> int:
         return self.spark.read.parquet(f"{self.root}/{name}").count()

@@ -9,18 +9,22 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labormart.functions.expressions import normalize_key, parse_lenient_date, to_double_strict
 from labormart.operators import analytics, approx, enrich, history, quality, serving, upsert
-from labormart.plans import demand, insights, layers, monitoring, pipeline
-from labormart.session import new_run_dir
+from labormart.plans import demand, insights, jobseekers, layers, markets, monitoring, pipeline, publication
+from labormart.session import new_run_dir, shared_dir
 from labormart.sources.csv_files import header_collisions, header_fields
-from labormart.sources.snapshots import land_by_day, read_snapshots, stamp_run_date, write_whole_table
+from labormart.sources.snapshots import PARTITION_COLUMNS, land_by_day, read_snapshots, stamp_run_date, write_dated_snapshot, write_whole_table
 from labormart.sources.tables import read_posting_files, read_postings, read_stats
 
+# The run date of jobs that write a dated snapshot of the whole tables folder.
+RUN_DATE = "2024-07-01"
+
 # --------------------------------------------------------------------------- Silver
 
 
@@ -34,13 +38,25 @@ def silver_valid_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.valid_stats(read_stats(spark, tables_dir))
 
 
-def silver_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid postings with their country's statistics rows attached (left join)."""
-    return pipeline.enriched(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
+def _stored_snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written as the run date's snapshot in ``folder`` and read back."""
+    write_dated_snapshot(df, folder, RUN_DATE)
+    return read_snapshots(df.sparkSession, folder, RUN_DATE).drop(*PARTITION_COLUMNS)
+
+
+def silver_enriched(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Valid postings with their country's statistics rows attached (left join), stored as a dated snapshot."""
+    joined = pipeline.enriched(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
+    return _stored_snapshot(joined, f"{out_root or new_run_dir(spark, 'silver')}/{layers.SILVER_ENRICHED}")
+
 
+def silver_ranked(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Title x raw country x work-type groups counted over joined rows and ranked, stored as a dated snapshot."""
+    return _stored_snapshot(_ranked(spark, tables_dir), f"{out_root or new_run_dir(spark, 'silver')}/{layers.SILVER_RANKED}")
 
-def silver_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Title x raw country x work-type groups counted over joined rows and ranked."""
+
+def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranked groups for jobs that need no snapshot of them."""
     return pipeline.ranked(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
 
 
@@ -57,7 +73,7 @@ def silver_ranked_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top5_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups ranked 1 to 5 in every country, ties included."""
-    return analytics.top_per_group(silver_ranked(spark, tables_dir), 5)
+    return analytics.top_per_group(_ranked(spark, tables_dir), 5)
 
 
 def stats_by_country_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,19 +89,46 @@ def join_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- Gold
 
 
-def mart_top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leading groups per country (count >= 30, rank <= 20)."""
-    return pipeline.top_jobs(silver_ranked(spark, tables_dir))
+def _published(spark: SparkSession, name: str, mart: DataFrame, order: Sequence[Column | str], out_root: str | None) -> DataFrame:
+    """``mart`` stored whole as table ``name`` and read back in its order."""
+    store = layers.ParquetMartStore(spark, out_root or new_run_dir(spark, "marts"))
+    store.replace(name, mart)
+    return store.read(name).orderBy(*order)
+
+
+def mart_top_jobs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Leading groups per country (count >= 30, rank <= 20), published as a table."""
+    return _published(spark, layers.MART_TOP_JOBS, _top_jobs(spark, tables_dir), serving.TOP_JOBS_ORDER, out_root)
+
+
+def mart_supply_demand(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per normalised country with numeric statistics: joined postings, mean, ratio, published as a table."""
+    return _published(spark, layers.MART_SUPPLY_DEMAND, _supply_demand(spark, tables_dir), _supply_demand_order(), out_root)
+
+
+def mart_contract_profile(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Per work type over all ranked groups: group count, mean count, mean rank, published as a table."""
+    return _published(spark, layers.MART_CONTRACT_PROFILE, _contract_profile(spark, tables_dir), _contract_profile_order(), out_root)
+
+
+def _supply_demand_order() -> list[Column]:
+    return [F.desc("nb_offres_total"), F.asc("country")]
+
+
+def _contract_profile_order() -> list[Column]:
+    return [F.desc("avg_offres_par_metier"), F.asc("work_type")]
 
 
-def mart_supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per normalised country with numeric statistics: joined postings, mean, ratio."""
+def _top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.top_jobs(_ranked(spark, tables_dir))
+
+
+def _supply_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.supply_demand(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
 
 
-def mart_contract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per work type over all ranked groups: group count, mean count, mean rank."""
-    return pipeline.contract_profile(silver_ranked(spark, tables_dir))
+def _contract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline.contract_profile(_ranked(spark, tables_dir))
 
 
 def mart_top_jobs_no_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,12 +159,12 @@ def contract_profile_all_snapshots(spark: SparkSession, tables_dir: str) -> Data
 
 def title_totals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined postings per job title over all ranked groups (no top-jobs cut)."""
-    return pipeline.totals_by(silver_ranked(spark, tables_dir), "Job_Title")
+    return pipeline.totals_by(_ranked(spark, tables_dir), "Job_Title")
 
 
 def country_totals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined postings per raw country over all ranked groups (no top-jobs cut)."""
-    return pipeline.totals_by(silver_ranked(spark, tables_dir), "Country")
+    return pipeline.totals_by(_ranked(spark, tables_dir), "Country")
 
 
 # --------------------------------------------------------------------------- read paths
@@ -129,7 +172,7 @@ def country_totals_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_top_jobs(spark: SparkSession, tables_dir: str, page: int = 1, page_size: int = 20) -> DataFrame:
     """One page of the top-jobs mart for all countries, with totals."""
-    return serving.page_of(mart_top_jobs(spark, tables_dir), serving.TOP_JOBS_ORDER, page, page_size)
+    return serving.page_of(_top_jobs(spark, tables_dir), serving.TOP_JOBS_ORDER, page, page_size)
 
 
 def serve_top_jobs_country(
@@ -154,40 +197,37 @@ def serve_top_jobs_country_loose(
 
 def serve_supply_demand(spark: SparkSession, tables_dir: str, page: int = 1, page_size: int = 20) -> DataFrame:
     """One page of the supply-and-demand mart, largest posting count first."""
-    order = [F.col("nb_offres_total").desc(), F.col("country").asc()]
-    return serving.page_of(mart_supply_demand(spark, tables_dir), order, page, page_size)
+    return serving.page_of(_supply_demand(spark, tables_dir), _supply_demand_order(), page, page_size)
 
 
 def serve_contract_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole contract-profile mart, highest mean count first."""
-    return mart_contract_profile(spark, tables_dir).orderBy(
-        F.col("avg_offres_par_metier").desc(), F.col("work_type").asc()
-    )
+    return _contract_profile(spark, tables_dir).orderBy(*_contract_profile_order())
 
 
 def page_totals_by_country(spark: SparkSession, tables_dir: str, page_size: int = 20) -> DataFrame:
     """Per country of the top-jobs mart: row count and page count."""
-    return serving.page_totals(mart_top_jobs(spark, tables_dir), "country", page_size)
+    return serving.page_totals(_top_jobs(spark, tables_dir), "country", page_size)
 
 
 def top_jobs_all_pages(spark: SparkSession, tables_dir: str, page_size: int = 20) -> DataFrame:
     """The whole top-jobs mart with each row's page and position."""
-    return serving.all_pages(mart_top_jobs(spark, tables_dir), serving.TOP_JOBS_ORDER, page_size)
+    return serving.all_pages(_top_jobs(spark, tables_dir), serving.TOP_JOBS_ORDER, page_size)
 
 
 def report_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten titles with the most postings summed over the top-jobs mart."""
-    return pipeline.top_titles_report(mart_top_jobs(spark, tables_dir), 10)
+    return pipeline.top_titles_report(_top_jobs(spark, tables_dir), 10)
 
 
 def report_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fifteen countries with the most postings summed over the top-jobs mart."""
-    return pipeline.top_countries_report(mart_top_jobs(spark, tables_dir), 15)
+    return pipeline.top_countries_report(_top_jobs(spark, tables_dir), 15)
 
 
 def report_contract_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work-type share of all groups and mean postings per group."""
-    return pipeline.contract_mix_report(mart_contract_profile(spark, tables_dir))
+    return pipeline.contract_mix_report(_contract_profile(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- audits
@@ -353,14 +393,14 @@ def bronze_stats(spark: SparkSession, tables_dir: str, out_root: str | None = No
     from the tables folder.
     """
     root = out_root or new_run_dir(spark, "bronze-stats")
-    layers.land_stats(read_stats(spark, tables_dir), root, "2024-07-01")
+    layers.land_stats(read_stats(spark, tables_dir), root, RUN_DATE)
     return _partition_strings(read_snapshots(spark, f"{root}/{layers.BRONZE_STATS}", "all"))
 
 
 def processor_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Refining layer for run date 2024-07-01 over the tables standing for Bronze."""
     root = out_root or new_run_dir(spark, "silver")
-    return layers.processor_run(spark, read_postings(spark, tables_dir), read_stats(spark, tables_dir), root, "2024-07-01")
+    return layers.processor_run(spark, read_postings(spark, tables_dir), read_stats(spark, tables_dir), root, RUN_DATE)
 
 
 def datamart_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -424,3 +464,35 @@ def top_sectors_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stats_period_matched_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid postings with the job-seeker count of their own country and quarter."""
     return demand.stats_period_matched(read_postings(spark, tables_dir), read_stats(spark, tables_dir))
+
+
+def employer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job markets in which a few employers offer most of the postings, and who leads each."""
+    return markets.employer_concentration(read_postings(spark, tables_dir))
+
+
+def recruiting_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiles of a zoomable map: postings and leading title."""
+    return markets.recruiting_map_tiles(read_postings(spark, tables_dir))
+
+
+def related_titles_by_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The titles that ask for the most similar skills to each title's."""
+    return markets.related_titles_by_skills(read_postings(spark, tables_dir))
+
+
+def jobseeker_trend_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job seekers per region and age band, against the quarter and the year before."""
+    return jobseekers.jobseeker_trend_by_region(read_stats(spark, tables_dir))
+
+
+def open_data_postings(spark: SparkSession, tables_dir: str, out_root: str | None = None, keys: str | None = None) -> DataFrame:
+    """Current postings without personal data, published apart from the internal tables.
+
+    ``keys`` is the private folder of the tokens' secret. By default it lies in the shared folder
+    and serves every run there.
+    """
+    secret = publication.token_keys(spark, keys or f"{shared_dir(spark)}/labormart/recruiter-token-keys")
+    published = f"{out_root or new_run_dir(spark, 'open-data')}/postings"
+    publication.open_postings(current_postings_upsert(spark, tables_dir), secret).write.parquet(published)
+    return spark.read.parquet(published)

@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from labormart.sources.tables import read_postings
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -54,3 +56,16 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def make_postings(spark, sf0001):
+    """Makes postings that are valid and hold made-up values in the named columns."""
+    schema = read_postings(spark, sf0001).schema
+
+    def make(columns: str, rows: list[tuple]):
+        valid = {"Salary_Range": "$1K-$2K", "Job_Posting_Date": "2024-01-05", "Country": "Peru", "Work_Type": "Intern", "Job_Title": "Cook"}
+        full = [tuple((valid | dict(zip(columns.split(), row, strict=True))).get(c) for c in schema.names) for row in rows]
+        return spark.createDataFrame(full, schema)
+
+    return make
