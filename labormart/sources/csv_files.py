@@ -87,8 +87,8 @@ def _csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     )
 
 
-def file_headers(spark: SparkSession, folder: str) -> dict[str, tuple[list[str], str]]:
-    """Each ``*.csv`` file under ``folder`` with its raw header names and its line ending.
+def file_headers(spark: SparkSession, folder: str | list[str]) -> dict[str, tuple[list[str], str]]:
+    """Each ``*.csv`` file under ``folder``, or of a list of files, with its raw header names and its line ending.
 
     The header is the first line of the file's first block, split on commas
     (header names hold no quotes or commas). One row per file reaches the
@@ -139,9 +139,11 @@ def delivered_files(spark: SparkSession, folder: str, relative_to: str | None =
     return files.select(relative_file_name(relative_to or _parent(folder)).alias("file_name"))
 
 
-def read_delivered_csv(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, folder: str | list[str], relative_to: str | None = None) -> DataFrame:
     """Every ``*.csv`` record under ``folder`` as strings, with cleaned column names.
 
+    ``folder`` may be a list of files instead, which then needs ``relative_to``.
+
     Each file is read under its own header and line ending: files are grouped by
     both and each group is parsed on its own, so a delivery with another column
     order is still labelled correctly; groups are unioned by name. Adds
