@@ -80,17 +80,17 @@ def ranked_groups(
     independent ranking per value.
     """
     counts = valid_postings.groupBy(*extra_keys, *GROUP_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return ranked_from_counts(counts, valid_stats, fan_out, extra_keys)
+    return ranked_from_counts(counts, stats_by_key(valid_stats), fan_out, extra_keys)
 
 
 def ranked_from_counts(
     counts: DataFrame,
-    valid_stats: DataFrame,
+    key_stats: DataFrame,
     fan_out: bool = True,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Ranked groups from valid-posting counts ``n`` per group (see :func:`ranked_groups`)."""
-    with_stats = attach_key_stats(counts, valid_stats)
+    """Ranked groups from valid-posting counts ``n`` per group and statistics per key (see :func:`ranked_groups`)."""
+    with_stats = attach_key_stats(counts, key_stats)
     nb = F.col("n") * F.greatest(F.col("k"), F.lit(1)) if fan_out else F.col("n")
     groups = with_stats.select(
         *extra_keys,

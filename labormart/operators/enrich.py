@@ -85,14 +85,14 @@ def join_fanout_audit(valid_postings: DataFrame, valid_stats: DataFrame) -> Data
     )
 
 
-def attach_key_stats(groups: DataFrame, valid_stats: DataFrame, country_col: str = "Country") -> DataFrame:
+def attach_key_stats(groups: DataFrame, key_stats: DataFrame, country_col: str = "Country") -> DataFrame:
     """Add ``join_key, k, k_num, mean_demandeurs`` of each group's country key.
 
-    ``groups`` is already aggregated, so both sides are small; keys without
+    ``key_stats`` comes from :func:`stats_by_key`. ``groups`` is already aggregated, so both sides are small; keys without
     statistics get ``k = k_num = 0`` and a NULL mean.
     """
     keyed = groups.withColumn("join_key", normalize_key(country_col))
-    joined = keyed.join(stats_by_key(valid_stats), "join_key", "left")
+    joined = keyed.join(key_stats, "join_key", "left")
     return joined.withColumn("k", F.coalesce(F.col("k"), F.lit(0)).cast("long")).withColumn(
         "k_num", F.coalesce(F.col("k_num"), F.lit(0)).cast("long")
     )
