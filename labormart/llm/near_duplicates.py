@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labormart.llm.common import components, maybe_among, slices, stored
+from labormart.llm.common import components, slices, stored
 from labormart.llm.hashing import Hasher, mix, text_bytes
+from labormart.operators.id_filter import maybe_among
 from labormart.sources.tables import read_table
 
 SHINGLE_WORDS = 5

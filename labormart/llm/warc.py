@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, StringStartsWith
 from pyspark.sql.types import StructType
 
-from labormart.llm.common import maybe_among
 from labormart.llm.part_files import DraftFile, PartFile, Written, discard, open_folder, publish
+from labormart.operators.id_filter import maybe_among
 from labormart.operators.reuse import checkpointed
 from labormart.session import new_run_dir
 from labormart.sources.tables import read_table

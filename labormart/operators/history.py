@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labormart.operators.id_filter import maybe_among
 from labormart.session import new_run_dir
 from labormart.sources.folders import exists
 
@@ -45,6 +46,22 @@ def validity_periods(contents: DataFrame, key: str) -> DataFrame:
     return cut.withColumn("delivered", F.expr(inside))
 
 
+def merged_periods(stored: DataFrame, deliveries: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``stored`` rows of a history with the ``new`` contents of ``deliveries`` taken in.
+
+    Rows of keys that weren't delivered aren't shuffled. The few that pass for delivered
+    ones are worked out again and come out as they were.
+    """
+    touched, others = maybe_among(stored.where(F.col(key).isNotNull()), deliveries.select(key), key)
+    held = touched.select(*new.columns).unionByName(new)
+    own = [c for c in new.columns if c != "delivered"]
+    held = held.groupBy(*own).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
+    changed = validity_periods(held, key).withColumn(PERIOD, _period())
+    # A row without key in every folder read makes sure that each is replaced, even by nothing.
+    marks = stored.select(PERIOD).distinct()
+    return others.unionByName(changed).unionByName(marks, allowMissingColumns=True)
+
+
 def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) -> None:
     """Take the rows of ``deliveries``, of one or many days, into the history stored under ``folder``.
 
@@ -65,13 +82,7 @@ def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) ->
         return
 
     stored = spark.read.parquet(folder).where(F.col(PERIOD) >= f"closed-{first:%Y-%m}")
-    rows, keys = stored.where(F.col(key).isNotNull()), deliveries.select(key).distinct()
-    held = rows.join(keys, key, "left_semi").select(*columns, "delivered").unionByName(new)
-    held = held.groupBy(*columns).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
-    changed = validity_periods(held, key).withColumn(PERIOD, _period())
-    # A row without key in every folder read makes sure that each is replaced, even by nothing.
-    marks = stored.select(PERIOD).distinct()
-    table = rows.join(keys, key, "left_anti").unionByName(changed).unionByName(marks, allowMissingColumns=True)
+    table = merged_periods(stored, deliveries, new, key)
     merged = new_run_dir(spark, "merged-history")
     table.write.parquet(merged)
     merged = spark.read.schema(table.schema).parquet(merged)

@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from labormart.operators.history import as_of, merge_deliveries, read_current, read_history
+from labormart.operators import history
+from labormart.operators.history import as_of, merge_deliveries, merged_periods, read_current, read_history
 from labormart.plans import queries as q
 from labormart.plans.oracle_sql import CURRENT_POSTINGS_SQL
 from labormart.session import new_run_dir
@@ -101,3 +102,26 @@ def test_postings_with_no_later_delivery_are_the_current_ones(spark, sf001, job)
         df, want = df.where("valid_to is null").select(*columns), [r[: len(columns)] for r in want]
     assert df.columns == columns
     assert_same_bag([tuple(r) for r in df.collect()], want, columns)
+
+
+def test_untouched_rows_are_not_shuffled(spark, monkeypatch):
+    folder = new_run_dir(spark, "history")
+    merge_deliveries(spark.createDataFrame([(i, "a", 1.0, day(0)) for i in range(50)], SCHEMA), folder, "id", "day")
+    split = []
+
+    def merged(*given):
+        split.append(merged_periods(*given))
+        return split[-1]
+
+    monkeypatch.setattr(history, "merged_periods", merged)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        merge_deliveries(spark.createDataFrame([(7, "b", 1.0, day(1))], SCHEMA), folder, "id", "day")
+        plan = split[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "LeftAnti" not in plan and "LeftSemi" not in plan
+    found = {(r.id, r.text, r.valid_from, r.valid_to) for r in read_history(spark, folder, "id").collect()}
+    kept = {(i, "a", day(0), None) for i in range(50) if i != 7}
+    assert found == kept | {(7, "a", day(0), day(1)), (7, "b", day(1), None)}
