@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labormart.operators.id_filter import maybe_among
@@ -30,18 +30,25 @@ def _period() -> Column:
     return F.coalesce(F.date_format("valid_to", "'closed-'yyyy-MM"), F.lit(OPEN))
 
 
+def by_content(rows: DataFrame, key: str, own: list[str], delivered: Column) -> DataFrame:
+    """One row for each content, the columns ``own``, with all its days ``delivered``.
+
+    Rows are dealt by their key alone, so that steps by content and by key share one shuffle of the wide rows.
+    """
+    return rows.repartition(F.col(key)).groupBy(*own).agg(F.array_sort(delivered).alias("delivered"))
+
+
 def validity_periods(contents: DataFrame, key: str) -> DataFrame:
     """One row for each unbroken run of deliveries: ``contents`` with their ``delivered`` days, cut into periods.
 
-    Days without a delivery of the key break no run.
+    Days without a delivery of the key break no run. Contents that `by_content` grouped aren't shuffled again.
     """
-    days = contents.select(F.col(key).alias("_key"), F.explode("delivered").alias("_day"))
-    days = days.groupBy("_key").agg(F.collect_set("_day").alias("_days"))
+    days = F.array_distinct(F.flatten(F.collect_set("delivered").over(Window.partitionBy(key))))
     own = [c for c in contents.columns if c != "delivered"]
     starts = "filter(delivered, d -> not coalesce(array_contains(delivered, array_max(filter(_days, x -> x < d))), false))"
     end = "array_min(filter(_days, x -> x > d and not array_contains(delivered, x)))"
     runs = F.expr(f"inline(transform({starts}, d -> named_struct('valid_from', d, 'valid_to', {end})))")
-    cut = contents.join(days, F.col(key) == F.col("_key")).select(*own, "delivered", runs)
+    cut = contents.withColumn("_days", days).select(*own, "delivered", runs)
     inside = "filter(delivered, d -> d >= valid_from and (valid_to is null or d < valid_to))"
     return cut.withColumn("delivered", F.expr(inside))
 
@@ -55,7 +62,7 @@ def merged_periods(stored: DataFrame, deliveries: DataFrame, new: DataFrame, key
     touched, others = maybe_among(stored.where(F.col(key).isNotNull()), deliveries.select(key), key)
     held = touched.select(*new.columns).unionByName(new)
     own = [c for c in new.columns if c != "delivered"]
-    held = held.groupBy(*own).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("delivered")))).alias("delivered"))
+    held = by_content(held, key, own, F.array_distinct(F.flatten(F.collect_list("delivered"))))
     changed = validity_periods(held, key).withColumn(PERIOD, _period())
     # A row without key in every folder read makes sure that each is replaced, even by nothing.
     marks = stored.select(PERIOD).distinct()
@@ -75,9 +82,9 @@ def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) ->
     first = deliveries.agg(F.min(day)).first()[0]
     if first is None:
         return
-    new = deliveries.groupBy(*columns).agg(F.collect_set(day).alias("delivered"))
+    new = by_content(deliveries, key, columns, F.collect_set(day))
     if not exists(spark, folder):
-        table = validity_periods(new, key).withColumn("delivered", F.array_sort("delivered")).withColumn(PERIOD, _period())
+        table = validity_periods(new, key).withColumn(PERIOD, _period())
         table.write.partitionBy(PERIOD).parquet(folder)
         return
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labormart.operators import history
-from labormart.operators.history import as_of, merge_deliveries, merged_periods, read_current, read_history
+from labormart.operators.history import as_of, by_content, merge_deliveries, merged_periods, read_current, read_history, validity_periods
 from labormart.plans import queries as q
 from labormart.plans.oracle_sql import CURRENT_POSTINGS_SQL
 from labormart.session import new_run_dir
@@ -125,3 +125,16 @@ def test_untouched_rows_are_not_shuffled(spark, monkeypatch):
     found = {(r.id, r.text, r.valid_from, r.valid_to) for r in read_history(spark, folder, "id").collect()}
     kept = {(i, "a", day(0), None) for i in range(50) if i != 7}
     assert found == kept | {(7, "a", day(0), day(1)), (7, "b", day(1), None)}
+
+
+def test_rows_are_shuffled_once_by_content_and_key(spark):
+    deliveries = spark.createDataFrame(rows(), SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large to broadcast
+    try:
+        found = validity_periods(by_content(deliveries, "id", ["id", "text", "size"], F.collect_set("day")), "id")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange ") == 1
+    assert {tuple(r) for r in found.drop("delivered").collect()} == periods(rows())
