@@ -56,8 +56,9 @@ def validity_periods(contents: DataFrame, key: str) -> DataFrame:
 def merged_periods(stored: DataFrame, deliveries: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """``stored`` rows of a history with the ``new`` contents of ``deliveries`` taken in.
 
-    Rows of keys that weren't delivered aren't shuffled. The few that pass for delivered
-    ones are worked out again and come out as they were.
+    Rows of keys that weren't delivered are neither shuffled nor written here. The few that pass for
+    delivered ones are worked out again and come out as they were. Those worked out are stored, so
+    that they outlast the folders they come from.
     """
     touched, others = maybe_among(stored.where(F.col(key).isNotNull()), deliveries.select(key), key)
     held = touched.select(*new.columns).unionByName(new)
@@ -66,7 +67,10 @@ def merged_periods(stored: DataFrame, deliveries: DataFrame, new: DataFrame, key
     changed = validity_periods(held, key).withColumn(PERIOD, _period())
     # A row without key in every folder read makes sure that each is replaced, even by nothing.
     marks = stored.select(PERIOD).distinct()
-    return others.unionByName(changed).unionByName(marks, allowMissingColumns=True)
+    changed = changed.unionByName(marks, allowMissingColumns=True)
+    folder = new_run_dir(stored.sparkSession, "changed-periods")
+    changed.write.parquet(folder)
+    return others.unionByName(stored.sparkSession.read.schema(changed.schema).parquet(folder))
 
 
 def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) -> None:
@@ -89,10 +93,8 @@ def merge_deliveries(deliveries: DataFrame, folder: str, key: str, day: str) ->
         return
 
     stored = spark.read.parquet(folder).where(F.col(PERIOD) >= f"closed-{first:%Y-%m}")
-    table = merged_periods(stored, deliveries, new, key)
-    merged = new_run_dir(spark, "merged-history")
-    table.write.parquet(merged)
-    merged = spark.read.schema(table.schema).parquet(merged)
+    merged = merged_periods(stored, deliveries, new, key)
+    # Each part reads only the folders that it replaces, which Spark does once all of it is written.
     # Few rows end in each month: rebalancing gives a month one file instead of one from every task.
     for part in (merged.where(F.col(PERIOD) != OPEN).hint("rebalance", PERIOD), merged.where(F.col(PERIOD) == OPEN)):
         part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(folder)

@@ -138,3 +138,19 @@ def test_rows_are_shuffled_once_by_content_and_key(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange ") == 1
     assert {tuple(r) for r in found.drop("delivered").collect()} == periods(rows())
+
+
+def test_merging_a_day_writes_only_delivered_postings_beside_the_table(spark, monkeypatch):
+    folder = new_run_dir(spark, "history")
+    merge_deliveries(spark.createDataFrame([(i, "a", 1.0, day(0)) for i in range(50)], SCHEMA), folder, "id", "day")
+    made = []
+
+    def run_dir(*given):
+        made.append(new_run_dir(*given))
+        return made[-1]
+
+    monkeypatch.setattr(history, "new_run_dir", run_dir)
+    merge_deliveries(spark.createDataFrame([(7, "b", 1.0, day(1))], SCHEMA), folder, "id", "day")
+    beside = [tuple(r) for path in made for r in spark.read.parquet(path).where("id is not null").select("id", "text").collect()]
+    assert sorted(beside) == [(7, "a"), (7, "b")]
+    assert read_current(spark, folder, "id", "day").count() == 50
