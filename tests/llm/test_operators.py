@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from labormart.llm import language, licenses, mixing, near_duplicates, packing, repeated_text, token_store, vector_duplicates, vector_search, warc
 from labormart.llm.common import components
 from labormart.llm.tokens import encoder, tokenizer_path
+from labormart.operators import reuse
 from labormart.session import new_run_dir
 
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
@@ -209,6 +210,18 @@ def test_license_statements_are_told_apart(spark, texts):
     assert found == {1000: "apache", 1001: "mit", 1002: "all-rights-reserved"}
 
 
+def test_licenses_are_learned_from_all_paragraphs(spark, monkeypatch):
+    learned = []
+
+    def checkpointed(df):
+        learned.append(reuse.checkpointed(df))
+        return learned[-1]
+
+    monkeypatch.setattr(licenses, "checkpointed", checkpointed)
+    licenses.train(documents(spark, [(i, f"The Apache helicopter {i} landed.", "a") for i in range(6000)]))
+    assert learned[-1].agg(F.sum("n")).first()[0] == 6000
+
+
 def test_licenses_are_found_in_other_wordings(spark, texts):
     stated = {
         "SPDX-License-Identifier: MIT": "mit",
