@@ -29,7 +29,7 @@ BLOCK = 1 << 20
 
 def _letters() -> np.ndarray:
     """For every code point: itself if it is a letter, else the space."""
-    return np.array([c if chr(c).isalpha() else 32 for c in range(0x110000)], np.uint32)
+    return np.fromiter((c if chr(c).isalpha() else 32 for c in range(0x110000)), np.uint32, 0x110000)
 
 
 def ngram_counts(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +136,8 @@ def predicted(text: Column, profiles: dict[str, np.ndarray], size: int = PROFILE
         for batch in texts:
             yield pd.DataFrame([classifier.predict(t) for t in batch], columns=["language", "score"])
 
-    return predict(text)
+    # Spark would otherwise classify again, in a second Python worker, for a filter on the result.
+    return predict.asNondeterministic()(text)
 
 
 def held_out() -> Column:

@@ -22,6 +22,7 @@ from labormart.llm.common import components
 from labormart.llm.tokens import encoder, tokenizer_path
 from labormart.operators import reuse
 from labormart.session import new_run_dir
+from tests.compare import plan_text
 
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
 
@@ -366,6 +367,14 @@ def test_empty_tables_give_empty_results(spark):
     assert token_store.read_tokens(spark, folder, "doc_id long").count() == 0
 
 
+def test_pipeline_classifies_and_cuts_each_text_once(spark, sf0001):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.remove_repeats):
+        assert plan_text(stage(spark, docs, sf0001), "simple").count("ArrowEvalPython") == 1
+
+
 def test_pipeline_runs_all_stages(spark, sf0001):
     import corpus_pipeline
 
