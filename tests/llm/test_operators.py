@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -77,6 +78,38 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert expected[100] == b"" and len(expected[300]) < len(data[300])
 
 
+def test_repeated_passages_come_as_separate_stretches(spark):
+    shared, other = prose(600, 80), prose(601, 80)
+    rows = [(1, f"{prose(602, 40)} {shared}"), (2, f"{shared[:350]}|{other}"), (3, f"{other[100:]}{shared[60:]}"), (4, f"{prose(603, 50)}{other[:230]}")]
+    rows += [(5, shared[7:206]), (6, "ab" * 150), (7, prose(604, 90)), (8, f"{prose(605, 30)}{shared[100:301]}{prose(606, 30)}")]
+    seen = Counter(text[p : p + 200] for _, text in rows for p in range(len(text) - 199))
+    expected = []
+    for i, text in rows:
+        for p in range(len(text) - 199):
+            if seen[text[p : p + 200]] > 1:
+                if expected and expected[-1][0] == i and expected[-1][2] >= p:
+                    expected[-1] = (i, expected[-1][1], p + 200)
+                else:
+                    expected.append((i, p, p + 200))
+    found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.start, r.end) for r in found.collect()) == expected
+    assert {i for i, _, _ in expected} == {1, 2, 3, 4, 6, 8}
+
+
+def test_texts_move_once_to_be_cut(spark, texts, tmp_path):
+    documents(spark, texts[:40]).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        result = repeated_text.remove_repeated_passages(spark, str(tmp_path))
+        assert len(result.collect()) == 40
+        plan = plan_text(result)
+    finally:
+        spark.conf.set(limit, before)
+    assert re.search(r"\) ReusedExchange[^\n]*\nOutput[^\n]*\btext#", plan)
+
+
 def test_near_duplicates_are_grouped_and_others_left_alone(spark, texts):
     classes = near_duplicates.near_duplicate_classes(documents(spark, texts))
     found = {r.doc_id: r.class_id for r in classes.collect()}
